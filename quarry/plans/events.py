@@ -128,3 +128,21 @@ def chart_data(spark: SparkSession, root: str) -> DataFrame:
 def classify_run_failures(spark: SparkSession, root: str) -> DataFrame:
     """Failure class, retry flag and safety stops of run errors and model failures."""
     return failures.classify_run_failures(_t(spark, root, "runs"), _t(spark, root, "run_events"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL of what some jobs return, over views named like the tables; used by the tests.
+
+FEEDBACK_UPSERT_SQL = """
+SELECT thread_id, run_id, user_id, feedback_id, message_id, rating, comment, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY thread_id, run_id, user_id
+                                   ORDER BY created_at DESC, feedback_id DESC) AS rn
+      FROM feedback WHERE rating IN (1, -1) AND user_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+FEEDBACK_STATS_SQL = f"""
+SELECT run_id, COUNT(*) AS total, COUNT(*) FILTER (WHERE rating = 1) AS positive,
+       COUNT(*) FILTER (WHERE rating = -1) AS negative
+FROM ({FEEDBACK_UPSERT_SQL}) GROUP BY run_id
+"""

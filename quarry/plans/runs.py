@@ -95,3 +95,53 @@ def status_by_model_pivot(spark: SparkSession, root: str) -> DataFrame:
 def run_token_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram and box-plot statistics of run tokens by status."""
     return ops.run_token_distribution(_runs(spark, root), 10)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over views named like the tables.
+# The tests run them in DuckDB and compare them with the Spark results.
+
+TOP_USERS_BY_TOKENS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY tokens DESC, user_id) AS INTEGER) AS rank, user_id, tokens, runs
+FROM (SELECT user_id, CAST(SUM(COALESCE(total_tokens, 0)) AS BIGINT) AS tokens, COUNT(*) AS runs
+      FROM runs WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY tokens DESC, user_id
+LIMIT 10
+"""
+
+MONTHLY_RUN_SUMMARY_SQL = """
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month, status, COUNT(*) AS runs,
+       CAST(SUM(total_tokens) AS BIGINT) AS sum_tokens, AVG(total_tokens) AS avg_tokens,
+       MIN(total_tokens) AS min_tokens, MAX(total_tokens) AS max_tokens
+FROM runs GROUP BY 1, 2
+"""
+
+STATUS_BY_MODEL_PIVOT_SQL = """
+SELECT model_name,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'pending'), 0) AS pending,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'running'), 0) AS running,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'success'), 0) AS success,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'error'), 0) AS error,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'timeout'), 0) AS timeout,
+       NULLIF(COUNT(*) FILTER (WHERE status = 'interrupted'), 0) AS interrupted,
+       CAST(SUM(total_tokens) AS BIGINT) AS total_tokens
+FROM runs GROUP BY model_name
+"""
+
+DUPLICATE_ACTIVE_RUNS_SQL = """
+WITH active AS (SELECT run_id, thread_id, created_at FROM runs WHERE status IN ('pending', 'running')),
+newest AS (SELECT thread_id, arg_max(run_id, (created_at, run_id)) AS newer_run_id FROM active GROUP BY thread_id)
+SELECT a.run_id, a.thread_id, a.created_at, n.newer_run_id
+FROM active a JOIN newest n USING (thread_id)
+WHERE a.run_id <> n.newer_run_id
+"""
+
+STALE_ACTIVE_RUNS_SQL = """
+SELECT run_id, thread_id, status, owner_worker_id,
+       CASE WHEN lease_expires_at IS NULL THEN 'missing' ELSE 'expired' END AS lease_state,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(lease_expires_at)) / 1e6) AS BIGINT)
+         AS overdue_seconds
+FROM runs
+WHERE status IN ('pending', 'running')
+  AND (lease_expires_at IS NULL OR lease_expires_at < TIMESTAMPTZ '2026-03-31 23:59:50+00')
+"""
