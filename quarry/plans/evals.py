@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry import session
 from quarry.operators import evals as ev
 from quarry.operators import profile as prof
-from quarry.sources.tables import read_table, write_output
+from quarry.sources.tables import path_exists, read_table, write_output
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,16 +77,10 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def load_uploaded(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An uploaded table, staged once per input fingerprint and reused while the input is unchanged."""
     staged = f"{session.work_root(spark)}/tabular_cache/{name}/{input_fingerprint(spark, path)}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         spark.read.parquet(path).write.mode("overwrite").parquet(staged)
     return spark.read.parquet(staged)
 

@@ -37,3 +37,34 @@ def write_output(spark: SparkSession, df: DataFrame, job: str, part: str,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Write one output of a job to a fresh folder under the work root."""
     return write_snapshot(df, session.new_output(spark, job, part), partition_by)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One platform table as a file stream, its schema taken from the table and enforced on read.
+
+    A table stored as a folder is streamed from that folder; a table stored as a
+    single file is streamed from its parent folder filtered to that file name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
