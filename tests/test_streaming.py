@@ -137,3 +137,26 @@ def test_tool_health_split_invariant(spark, sf_dir, tmp_path, parts):
     got = incremental.latest(spark, base, ["thread_id", "name"])
     expected = jobs.tool_health(spark.read.parquet(f"{sf_dir}/thread_messages.parquet"))
     assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+def test_event_log_ingest_restart_and_quarantine(spark, odd_dir, tmp_path):
+    from quarry.streaming import ingest
+    root = str(tmp_path / "in")
+    chunks = _split(f"{odd_dir}/run_events.parquet", root, "run_events", 3, seed=11)
+    out = str(tmp_path / "out")
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, f"{root}/run_events.parquet/part-{i:03d}.parquet")
+        for q in ingest.start_ingest(read_table_stream(spark, root, "run_events", 1), out):
+            q.awaitTermination()
+    # A copy of the first part arrives again: its valid rows must add nothing, its invalid rows are quarantined again.
+    pq.write_table(chunks[0], f"{root}/run_events.parquet/part-again.parquet")
+    for q in ingest.start_ingest(read_table_stream(spark, root, "run_events", 1), out):
+        q.awaitTermination()
+    clean = spark.read.parquet(f"{out}/clean")
+    expected = ingest.clean_events(spark.read.parquet(f"{odd_dir}/run_events.parquet"))
+    assert rows_of(clean.select(*ingest.CLEAN_COLUMNS)) == rows_of(expected)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    source = spark.read.parquet(f"{odd_dir}/run_events.parquet")
+    assert bad.count() == ingest.quarantined(source).count() + ingest.quarantined(
+        spark.createDataFrame(chunks[0].to_pandas(), source.schema)).count()
+    assert bad.where("reason IS NULL").count() == 0
