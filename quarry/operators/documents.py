@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-NOT_CJK = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"
+CJK = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"
 
 
 # ---------------------------------------------------------------- token estimates and budgets
 
 def cjk_chars(text: Column) -> Column:
     """Code points of ``text`` in the Han, Hiragana, Katakana and Hangul scripts."""
-    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), NOT_CJK, ""))
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(CJK))
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,21 @@ from quarry import session
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One platform table as a DataFrame (lazy; columns are pruned by the plan)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table already scans in many splits and is returned unchanged; a table
+    stored as one small file (one row group) would otherwise run all per-row work
+    before the first shuffle in a single task. Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
