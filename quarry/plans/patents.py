@@ -211,3 +211,12 @@ SELECT application_num, enterprise_name FROM (
       lambda x: octet_length(encode(x)) > 1))) AS enterprise_name
   FROM patents)
 """
+
+
+def topic_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """LDA topics of patent titles per development stage, linked to the previous stage's topics."""
+    from quarry.operators import topics
+
+    patents = _patents(spark, root)
+    titles = patents.groupBy("application_num").agg(F.min("title").alias("title"))
+    return topics.topic_evolution(pt.clean_records(patents, MIN_YEAR), titles)

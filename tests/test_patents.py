@@ -170,3 +170,10 @@ def test_filing_trend_growth(spark, sf_dir):
     for y, r in rows.items():
         prev = rows.get(y - 1)
         assert r.growth == (pytest.approx(r.filings / prev.filings - 1) if prev else None)
+
+
+def test_topic_evolution_shape(spark, sf_dir):
+    got = jobs.topic_evolution(spark, sf_dir).collect()
+    assert got and all(len(r.terms) == len(r.weights) <= 8 for r in got)
+    assert all("一种" not in r.terms and "方法" not in r.terms for r in got)
+    assert all((r.previous_stage is None) == (r.overlap is None) for r in got)
