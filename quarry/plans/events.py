@@ -146,3 +146,13 @@ SELECT run_id, COUNT(*) AS total, COUNT(*) FILTER (WHERE rating = 1) AS positive
        COUNT(*) FILTER (WHERE rating = -1) AS negative
 FROM ({FEEDBACK_UPSERT_SQL}) GROUP BY run_id
 """
+
+PURGE_THREAD_EVENTS_SQL = f"""
+WITH targets AS (
+  SELECT DISTINCT thread_id FROM run_events
+  WHERE user_id = '{SERVICE_USER}' AND event_type = 'llm.tool.result' AND contains(content, 'Unauthorized'))
+SELECT thread_id, count(*) AS removed
+FROM run_events
+WHERE user_id = '{SERVICE_USER}' AND thread_id IN (SELECT thread_id FROM targets)
+GROUP BY thread_id
+"""

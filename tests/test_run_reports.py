@@ -20,6 +20,7 @@ SQL_CASES = [
     (run_jobs.stale_active_runs, run_jobs.STALE_ACTIVE_RUNS_SQL, ["runs"]),
     (event_jobs.feedback_stats, event_jobs.FEEDBACK_STATS_SQL, ["feedback"]),
     (event_jobs.feedback_upsert, event_jobs.FEEDBACK_UPSERT_SQL, ["feedback"]),
+    (event_jobs.purge_thread_events, event_jobs.PURGE_THREAD_EVENTS_SQL, ["run_events"]),
 ]
 
 
@@ -87,3 +88,10 @@ def test_duplicate_active_runs_ties(spark):
     ])
     got = {(r.run_id, r.newer_run_id) for r in ops.duplicate_active_runs(runs).collect()}
     assert got == {("a", "b")}
+
+
+def test_purge_matches_sql_where_threads_exist(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    got = event_jobs.purge_thread_events(spark, root)
+    expected = duck_rows(duck(root, "run_events"), event_jobs.PURGE_THREAD_EVENTS_SQL, got.columns)
+    assert expected and rows_of(got) == expected
