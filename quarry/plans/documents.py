@@ -62,3 +62,12 @@ SELECT doc_id,
        coalesce(n > 2000, false) AS cut
 FROM k
 """
+
+COUNT_TOKENS_SQL = r"""
+WITH d AS (SELECT doc_id, lang, CAST(length(coalesce(text, '')) AS BIGINT) AS chars,
+                  CAST(length(regexp_replace(coalesce(text, ''), '[^\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]', '',
+                                             'g')) AS BIGINT) AS cjk
+           FROM documents),
+t AS (SELECT *, (chars - cjk) // 4 + cjk // 2 AS tokens FROM d)
+SELECT doc_id, lang, chars, cjk, tokens, CAST(sum(tokens) OVER (PARTITION BY lang) AS BIGINT) AS lang_tokens FROM t
+"""

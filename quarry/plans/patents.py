@@ -220,3 +220,66 @@ def topic_evolution(spark: SparkSession, root: str) -> DataFrame:
     patents = _patents(spark, root)
     titles = patents.groupBy("application_num").agg(F.min("title").alias("title"))
     return topics.topic_evolution(pt.clean_records(patents, MIN_YEAR), titles)
+
+_ENTERPRISE_ROWS_SQL = f"""
+SELECT p.*, unnest(list_distinct(list_filter(
+    list_transform(string_split(applicants, ';') || string_split(owners, ';'), lambda x: trim(x)),
+    lambda x: octet_length(encode(x)) > 1))) AS enterprise_name
+FROM ({_PARSED_PATENTS_SQL}) p
+"""
+
+ENTERPRISE_TOP_SUBCLASSES_SQL = f"""
+WITH prof AS (
+  SELECT DISTINCT enterprise_name, sc AS subclass, cited, family, claims FROM (
+    SELECT enterprise_name, cited, family, claims,
+           unnest(list_filter(list_transform(string_split(ipc_codes, ';'), lambda x: substring(trim(x), 1, 4)),
+                              lambda x: x <> '')) AS sc
+    FROM ({_ENTERPRISE_ROWS_SQL}))),
+per AS (SELECT enterprise_name, subclass, count(*) AS cnt, avg(cited) AS avg_cited, avg(family) AS avg_family,
+               avg(claims) AS avg_claims FROM prof GROUP BY ALL)
+SELECT enterprise_name, CAST(rank AS INTEGER) AS rank, subclass, cnt, avg_cited, avg_family, avg_claims FROM (
+  SELECT *, row_number() OVER (PARTITION BY enterprise_name ORDER BY cnt DESC, subclass) AS rank FROM per)
+WHERE rank <= 3
+"""
+
+GEOGRAPHIC_FUNNEL_SQL = """
+WITH loc AS (SELECT application_num,
+                    min({'c': country_name, 'p': province, 't': city}) AS l FROM patents GROUP BY 1),
+a AS (SELECT l.c AS c, l.p AS p, l.t AS t FROM loc),
+n AS (SELECT count(*) AS n FROM a),
+cc AS (SELECT c, count(*) AS n FROM a GROUP BY c),
+pp AS (SELECT c, p, count(*) AS n FROM a GROUP BY c, p),
+tt AS (SELECT c, p, t, count(*) AS n FROM a GROUP BY c, p, t)
+SELECT 'world' AS level, '' AS country_name, '' AS province, '' AS city, n AS count, 1.0 AS share FROM n
+UNION ALL SELECT 'country', c, '', '', cc.n, cc.n / n.n FROM cc, n
+UNION ALL SELECT 'province', pp.c, pp.p, '', pp.n, pp.n / cc.n FROM pp JOIN cc USING (c)
+UNION ALL SELECT 'city', tt.c, tt.p, tt.t, tt.n, tt.n / pp.n FROM tt JOIN pp USING (c, p)
+"""
+
+APPLICANT_CONCENTRATION_SQL = f"""
+WITH c AS ({CLEAN_PATENT_RECORDS_SQL}),
+names AS (SELECT DISTINCT application_num,
+                 unnest(list_filter(list_transform(string_split(applicants_normal, ','), lambda x: trim(x)),
+                                    lambda x: x <> '')) AS applicant FROM c),
+per AS (SELECT applicant, count(*) AS patents FROM names GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY patents DESC, applicant) AS rank FROM per),
+tot AS (SELECT count(*) AS total FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, applicant, patents, patents / total AS share,
+       (SELECT sum(patents) FROM r WHERE rank <= 3) / total AS cr3,
+       (SELECT sum(patents) FROM r WHERE rank <= 5) / total AS cr5,
+       (SELECT sum(patents) FROM r WHERE rank <= 10) / total AS cr10
+FROM r, tot WHERE rank <= 20
+"""
+
+COLLABORATION_NETWORK_SQL = f"""
+WITH c AS ({CLEAN_PATENT_RECORDS_SQL}),
+rows AS (SELECT row_number() OVER () AS rid,
+                list_distinct(list_filter(list_transform(string_split(applicants_normal, ','), lambda x: trim(x)),
+                                          lambda x: x <> '')) AS names FROM c),
+ends AS (SELECT rid, unnest(names) AS n FROM rows),
+pairs AS (SELECT x.n AS a, y.n AS b FROM ends x JOIN ends y ON x.rid = y.rid AND x.n < y.n),
+edges AS (SELECT a, b, count(*) AS weight FROM pairs GROUP BY ALL),
+deg AS (SELECT node, count(*) AS degree FROM (SELECT a AS node FROM edges UNION ALL SELECT b FROM edges) GROUP BY 1)
+SELECT a, b, weight, da.degree AS degree_a, db.degree AS degree_b
+FROM edges JOIN deg da ON da.node = a JOIN deg db ON db.node = b
+"""

@@ -20,6 +20,10 @@ SQL_CASES = [
     (jobs.filing_running_total, jobs.FILING_RUNNING_TOTAL_SQL),
     (jobs.quality_mix, jobs.QUALITY_MIX_SQL),
     (jobs.patent_enterprises, jobs.PATENT_ENTERPRISES_SQL),
+    (jobs.enterprise_top_subclasses, jobs.ENTERPRISE_TOP_SUBCLASSES_SQL),
+    (jobs.geographic_funnel, jobs.GEOGRAPHIC_FUNNEL_SQL),
+    (jobs.applicant_concentration, jobs.APPLICANT_CONCENTRATION_SQL),
+    (jobs.collaboration_network, jobs.COLLABORATION_NETWORK_SQL),
 ]
 
 
