@@ -145,3 +145,102 @@ FROM runs
 WHERE status IN ('pending', 'running')
   AND (lease_expires_at IS NULL OR lease_expires_at < TIMESTAMPTZ '2026-03-31 23:59:50+00')
 """
+
+# Price of a name: rows answering it as written, else its lower case; the cheapest (input, output, hit) wins.
+_PRICES_SQL = """
+p AS (SELECT coalesce(input_per_million, 0) AS i, coalesce(output_per_million, 0) AS o,
+             coalesce(input_cache_hit_per_million, input_per_million, 0) AS h, model, provider_model_id
+      FROM model_prices WHERE coalesce(input_per_million, 0) > 0 OR coalesce(output_per_million, 0) > 0),
+n AS (SELECT DISTINCT name, i, o, h FROM (
+        SELECT model AS name, i, o, h FROM p UNION ALL SELECT provider_model_id, i, o, h FROM p
+        UNION ALL SELECT lower(model), i, o, h FROM p UNION ALL SELECT lower(provider_model_id), i, o, h FROM p)
+      WHERE name IS NOT NULL),
+lk AS (SELECT name, min({'i': i, 'o': o, 'h': h}) AS pr FROM n GROUP BY name)
+"""
+
+_RUN_COSTS_BODY_SQL = """
+e AS (SELECT run_id, unnest(map_keys(token_usage_by_model)) AS k, unnest(map_values(token_usage_by_model)) AS v
+      FROM runs WHERE token_usage_by_model IS NOT NULL),
+ep AS (SELECT e.run_id, e.k, e.v, coalesce(x.pr, l.pr) AS pr FROM e
+       LEFT JOIN lk x ON x.name = e.k LEFT JOIN lk l ON l.name = lower(e.k)),
+ec AS (SELECT run_id, k, v, pr,
+              pr IS NOT NULL AND (coalesce(v.input_tokens, 0) <> 0 OR coalesce(v.output_tokens, 0) <> 0) AS counts,
+              ((coalesce(v.input_tokens, 0)
+                - least(greatest(coalesce(v.cache_read_tokens, 0), 0), coalesce(v.input_tokens, 0))) * pr.i
+               + least(greatest(coalesce(v.cache_read_tokens, 0), 0), coalesce(v.input_tokens, 0)) * pr.h
+               + coalesce(v.output_tokens, 0) * pr.o) / 1e6 AS cost
+       FROM ep),
+per AS (SELECT run_id, sum(cost) FILTER (WHERE counts) AS c, count(*) FILTER (WHERE counts) AS n FROM ec GROUP BY 1),
+fb AS (SELECT r.run_id, coalesce(x.pr, l.pr) AS pr, r.total_input_tokens AS ti, r.total_output_tokens AS tt
+       FROM runs r LEFT JOIN lk x ON x.name = r.model_name LEFT JOIN lk l ON l.name = lower(r.model_name)),
+rc AS (SELECT fb.run_id,
+              round(CASE WHEN coalesce(per.n, 0) > 0 THEN per.c
+                         WHEN fb.pr IS NOT NULL AND (coalesce(ti, 0) <> 0 OR coalesce(tt, 0) <> 0)
+                           THEN (coalesce(ti, 0) * fb.pr.i + coalesce(tt, 0) * fb.pr.o) / 1e6 END, 6) AS cost
+       FROM fb LEFT JOIN per USING (run_id))
+"""
+
+RUN_COSTS_SQL = f"WITH {_PRICES_SQL}, {_RUN_COSTS_BODY_SQL} SELECT run_id, cost FROM rc"
+
+USER_RUN_STATS_SQL = f"""
+WITH {_PRICES_SQL}, {_RUN_COSTS_BODY_SQL},
+u AS (SELECT user_id FROM runs WHERE user_id IS NOT NULL UNION SELECT user_id FROM threads WHERE user_id IS NOT NULL),
+r AS (SELECT user_id, count(*) AS total_runs, count(*) FILTER (WHERE status IN ('pending', 'running')) AS active_runs,
+             count(*) FILTER (WHERE status IN ('error', 'timeout')) AS failed_runs,
+             CAST(sum(coalesce(total_tokens, 0)) AS BIGINT) AS total_tokens, sum(rc.cost) AS cost
+      FROM runs JOIN rc USING (run_id) WHERE user_id IS NOT NULL GROUP BY 1),
+t AS (SELECT user_id, count(*) AS total_threads FROM threads WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT u.user_id, coalesce(total_runs, 0) AS total_runs, coalesce(active_runs, 0) AS active_runs,
+       coalesce(failed_runs, 0) AS failed_runs, coalesce(total_threads, 0) AS total_threads,
+       coalesce(total_tokens, 0) AS total_tokens,
+       CASE WHEN (SELECT count(*) FROM p) > 0 THEN round(coalesce(cost, 0), 6) END AS total_cost
+FROM u LEFT JOIN r USING (user_id) LEFT JOIN t USING (user_id)
+"""
+
+USAGE_BY_MODEL_SQL = f"""
+WITH {_PRICES_SQL},
+w AS (SELECT * FROM runs WHERE created_at >= TIMESTAMPTZ '2026-03-19 00:00:00+00'
+                          AND created_at < TIMESTAMPTZ '2026-04-02 00:00:00+00'),
+e AS (SELECT run_id, unnest(map_keys(token_usage_by_model)) AS k, unnest(map_values(token_usage_by_model)) AS v
+      FROM w WHERE token_usage_by_model IS NOT NULL),
+ep AS (SELECT e.*, coalesce(x.pr, l.pr) AS pr FROM e LEFT JOIN lk x ON x.name = e.k LEFT JOIN lk l ON l.name = lower(e.k)),
+items AS (
+  SELECT k AS model, coalesce(v.total_tokens, 0) AS tokens, coalesce(v.input_tokens, 0) AS input_tokens,
+         coalesce(v.cache_read_tokens, 0) AS cache_read_tokens,
+         CASE WHEN pr IS NOT NULL THEN ((coalesce(v.input_tokens, 0)
+                - least(greatest(coalesce(v.cache_read_tokens, 0), 0), coalesce(v.input_tokens, 0))) * pr.i
+               + least(greatest(coalesce(v.cache_read_tokens, 0), 0), coalesce(v.input_tokens, 0)) * pr.h
+               + coalesce(v.output_tokens, 0) * pr.o) / 1e6 END AS cost
+  FROM ep
+  UNION ALL
+  SELECT w.model_name, w.total_tokens, 0, 0,
+         CASE WHEN coalesce(x.pr, l.pr) IS NOT NULL
+                   AND (coalesce(w.total_input_tokens, 0) <> 0 OR coalesce(w.total_output_tokens, 0) <> 0)
+              THEN (coalesce(w.total_input_tokens, 0) * coalesce(x.pr, l.pr).i
+                    + coalesce(w.total_output_tokens, 0) * coalesce(x.pr, l.pr).o) / 1e6 END
+  FROM w LEFT JOIN lk x ON x.name = w.model_name LEFT JOIN lk l ON l.name = lower(w.model_name)
+  WHERE coalesce(cardinality(w.token_usage_by_model), 0) = 0 AND w.model_name IS NOT NULL AND w.total_tokens > 0)
+SELECT model, count(*) AS runs, CAST(sum(tokens) AS BIGINT) AS tokens, CAST(sum(input_tokens) AS BIGINT) AS input_tokens,
+       CAST(sum(cache_read_tokens) AS BIGINT) AS cache_read_tokens, round(sum(cost), 6) AS cost
+FROM items GROUP BY model
+"""
+
+THREAD_USAGE_SQL = """
+WITH c AS (SELECT * FROM runs WHERE status IN ('success', 'error')),
+s AS (SELECT thread_id, count(*) AS total_runs,
+             CAST(sum(total_tokens) AS BIGINT) AS total_tokens, CAST(sum(total_input_tokens) AS BIGINT) AS total_input_tokens,
+             CAST(sum(total_output_tokens) AS BIGINT) AS total_output_tokens,
+             CAST(sum(lead_agent_tokens) AS BIGINT) AS lead_agent_tokens,
+             CAST(sum(subagent_tokens) AS BIGINT) AS subagent_tokens,
+             CAST(sum(middleware_tokens) AS BIGINT) AS middleware_tokens FROM c GROUP BY 1),
+i AS (SELECT thread_id, unnest(map_keys(token_usage_by_model)) AS model,
+             unnest(map_values(token_usage_by_model)).total_tokens AS tokens
+      FROM c WHERE coalesce(cardinality(token_usage_by_model), 0) > 0
+      UNION ALL
+      SELECT thread_id, CASE WHEN model_name IS NULL OR model_name = '' THEN 'unknown' ELSE model_name END, total_tokens
+      FROM c WHERE coalesce(cardinality(token_usage_by_model), 0) = 0),
+m AS (SELECT thread_id, model, {'tokens': CAST(sum(coalesce(tokens, 0)) AS BIGINT), 'runs': count(*)} AS v
+      FROM i GROUP BY 1, 2)
+SELECT s.*, (SELECT map_from_entries(list({'key': model, 'value': v})) FROM m WHERE m.thread_id = s.thread_id) AS by_model
+FROM s
+"""

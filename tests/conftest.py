@@ -64,3 +64,15 @@ def duck_rows(con, sql: str, columns) -> list[tuple]:
     rel = con.sql(sql)
     idx = [rel.columns.index(c) for c in columns]
     return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+
+
+def assert_rows_close(got: list[tuple], want: list[tuple], tol: float = 2e-6) -> None:
+    """Row lists equal, floats within ``tol`` (sums of doubles may differ in the last rounded digit)."""
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert abs(a - b) <= tol, (g, w)
+            else:
+                assert a == b, (g, w)

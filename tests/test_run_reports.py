@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from conftest import duck, duck_rows, rows_of
+from conftest import assert_rows_close, duck, duck_rows, rows_of
 from quarry.operators import runs as ops
 from quarry.plans import events as event_jobs
 from quarry.plans import runs as run_jobs
@@ -95,3 +95,35 @@ def test_purge_matches_sql_where_threads_exist(spark, data_root):
     got = event_jobs.purge_thread_events(spark, root)
     expected = duck_rows(duck(root, "run_events"), event_jobs.PURGE_THREAD_EVENTS_SQL, got.columns)
     assert expected and rows_of(got) == expected
+
+
+COST_CASES = [
+    (run_jobs.run_costs, run_jobs.RUN_COSTS_SQL, ["runs", "model_prices"]),
+    (run_jobs.user_run_stats, run_jobs.USER_RUN_STATS_SQL, ["runs", "threads", "model_prices"]),
+    (run_jobs.usage_by_model, run_jobs.USAGE_BY_MODEL_SQL, ["runs", "model_prices"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,tables", COST_CASES, ids=[c[0].__name__ for c in COST_CASES])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_costs_match_sql(spark, sf_dir, odd_dir, job, sql, tables, which):
+    root = sf_dir if which == "sf" else odd_dir
+    got = job(spark, root)
+    key = sorted
+    assert_rows_close(key(rows_of(got), key=lambda r: r[0] or ""),
+                      key(duck_rows(duck(root, *tables), sql, got.columns), key=lambda r: r[0] or ""))
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_thread_usage_matches_sql(spark, sf_dir, odd_dir, which):
+    root = sf_dir if which == "sf" else odd_dir
+    got = run_jobs.thread_usage(spark, root)
+    con = duck(root, "runs")
+    rel = con.sql(run_jobs.THREAD_USAGE_SQL)
+    want = {r[0]: r for r in rel.fetchall()}
+    for r in got.collect():
+        w = want.pop(r.thread_id)
+        assert tuple(r)[:8] == w[:8]
+        assert {k: (v.tokens, v.runs) for k, v in r.by_model.items()} == {
+            k: (v["tokens"], v["runs"]) for k, v in w[8].items()}
+    assert not want
