@@ -156,3 +156,81 @@ FROM run_events
 WHERE user_id = '{SERVICE_USER}' AND thread_id IN (SELECT thread_id FROM targets)
 GROUP BY thread_id
 """
+
+VISIBLE_HISTORY_SQL = """
+WITH ev AS (SELECT DISTINCT ON (thread_id, seq) *, CASE WHEN json_valid(metadata) THEN metadata END AS mj
+            FROM run_events WHERE category = 'message'),
+rj AS (SELECT thread_id, CASE WHEN json_valid(metadata_json) THEN metadata_json END AS mj FROM runs
+       WHERE status = 'success'),
+regen AS (SELECT DISTINCT thread_id, json_extract_string(mj, '$.regenerate_from_run_id') AS replaced FROM rj
+          WHERE json_type(mj, '$.regenerate_from_run_id') = 'VARCHAR'
+            AND json_extract_string(mj, '$.regenerate_from_run_id') <> '')
+SELECT thread_id, seq, run_id, event_type, content, metadata, created_at
+FROM ev
+WHERE NOT coalesce(json_type(mj, '$.caller') = 'VARCHAR'
+                   AND starts_with(json_extract_string(mj, '$.caller'), 'middleware:'), false)
+  AND NOT EXISTS (SELECT 1 FROM regen g WHERE g.thread_id = ev.thread_id AND g.replaced = ev.run_id)
+"""
+
+LATEST_MESSAGE_PAGE_SQL = f"""
+WITH v AS ({VISIBLE_HISTORY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY thread_id ORDER BY seq DESC) AS back,
+             count(*) OVER (PARTITION BY thread_id) AS total FROM v)
+SELECT thread_id, CAST(row_number() OVER (PARTITION BY thread_id ORDER BY seq) AS INTEGER) AS position, seq, run_id,
+       event_type, total > 50 AS has_more, total
+FROM r WHERE back <= 50
+"""
+
+RECONCILE_RUN_STATUS_SQL = """
+WITH ends AS (SELECT DISTINCT ON (thread_id, seq) run_id, seq, event_type, created_at FROM run_events
+              WHERE event_type IN ('run.end', 'run.error')),
+last AS (SELECT run_id, arg_max({'t': event_type, 'at': created_at}, seq) AS l FROM ends GROUP BY run_id)
+SELECT r.run_id, r.thread_id, r.status AS old_status,
+       CASE WHEN l.t = 'run.end' THEN 'success' ELSE 'error' END AS new_status, l.at AS ended_at
+FROM runs r JOIN last USING (run_id)
+WHERE r.status IN ('pending', 'running', 'interrupted')
+"""
+
+FOLLOW_UP_CHAINS_SQL = """
+WITH RECURSIVE walk(start, cur, depth, path) AS (
+  SELECT run_id, run_id, 0, [run_id] FROM runs
+  UNION ALL
+  SELECT w.start, n.run_id, w.depth + 1, list_append(w.path, n.run_id)
+  FROM walk w JOIN runs r ON r.run_id = w.cur JOIN runs n ON n.run_id = r.follow_up_to_run_id
+  WHERE NOT list_contains(w.path, n.run_id)),
+last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start),
+s AS (SELECT last.*, r.follow_up_to_run_id AS p, (SELECT count(*) FROM runs x WHERE x.run_id = r.follow_up_to_run_id) AS pe
+      FROM last JOIN runs r ON r.run_id = last.cur)
+SELECT start AS run_id,
+       CASE WHEN p IS NULL OR pe = 0 THEN cur END AS root_run_id,
+       CASE WHEN p IS NULL OR pe = 0 THEN CAST(depth AS BIGINT) END AS depth,
+       CASE WHEN p IS NULL THEN 'ok' WHEN pe = 0 THEN 'broken' ELSE 'cycle' END AS status
+FROM s
+"""
+
+RUN_USAGE_COUNTERS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (thread_id, seq) run_id, thread_id, seq,
+                   CASE WHEN json_valid(metadata) THEN metadata END AS metadata
+            FROM run_events WHERE event_type = 'llm.ai.response'),
+ai AS (SELECT * FROM ev WHERE json_type(metadata) = 'OBJECT'),
+c AS (SELECT run_id, thread_id, seq,
+             coalesce(json_extract_string(metadata, '$.llm_run_id'), '#' || seq) AS call_id,
+             json_extract_string(metadata, '$.caller') AS caller,
+             coalesce(TRY_CAST(json_extract(metadata, '$.usage.input_tokens') AS BIGINT), 0) AS i,
+             coalesce(TRY_CAST(json_extract(metadata, '$.usage.output_tokens') AS BIGINT), 0) AS o,
+             coalesce(TRY_CAST(json_extract(metadata, '$.usage.total_tokens') AS BIGINT), 0) AS t
+      FROM ai),
+one AS (SELECT run_id, call_id, arg_min({'thread_id': thread_id, 'caller': caller, 'i': i, 'o': o,
+                                        't': CASE WHEN t = 0 THEN i + o ELSE t END}, seq) AS c
+        FROM c GROUP BY 1, 2),
+k AS (SELECT run_id, c.* FROM one WHERE c.t <> 0)
+SELECT run_id, any_value(thread_id) AS thread_id, CAST(sum(i) AS BIGINT) AS total_input_tokens,
+       CAST(sum(o) AS BIGINT) AS total_output_tokens, CAST(sum(t) AS BIGINT) AS total_tokens, count(*) AS llm_call_count,
+       CAST(sum(CASE WHEN NOT starts_with(coalesce(caller, ''), 'subagent:')
+                      AND NOT starts_with(coalesce(caller, ''), 'middleware:') THEN t ELSE 0 END) AS BIGINT)
+         AS lead_agent_tokens,
+       CAST(sum(CASE WHEN starts_with(coalesce(caller, ''), 'subagent:') THEN t ELSE 0 END) AS BIGINT) AS subagent_tokens,
+       CAST(sum(CASE WHEN starts_with(coalesce(caller, ''), 'middleware:') THEN t ELSE 0 END) AS BIGINT)
+         AS middleware_tokens
+FROM k GROUP BY run_id
+"""
