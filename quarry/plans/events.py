@@ -234,3 +234,68 @@ SELECT run_id, any_value(thread_id) AS thread_id, CAST(sum(i) AS BIGINT) AS tota
          AS middleware_tokens
 FROM k GROUP BY run_id
 """
+
+TOKEN_BUDGET_FLAGS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (thread_id, seq) run_id, seq,
+                   CASE WHEN json_valid(content) THEN content END AS cj,
+                   CASE WHEN json_valid(metadata) THEN metadata END AS mj
+            FROM run_events WHERE event_type = 'llm.ai.response'),
+c AS (SELECT run_id, seq, coalesce(json_extract_string(cj, '$.id'), '#' || seq) AS msg,
+             coalesce(TRY_CAST(json_extract(mj, '$.usage.input_tokens') AS BIGINT), 0) AS i,
+             coalesce(TRY_CAST(json_extract(mj, '$.usage.output_tokens') AS BIGINT), 0) AS o,
+             coalesce(TRY_CAST(json_extract(mj, '$.usage.total_tokens') AS BIGINT), 0) AS t
+      FROM ev),
+d AS (SELECT run_id, seq,
+             greatest(i - coalesce(max(i) OVER w, 0), 0) AS di, greatest(o - coalesce(max(o) OVER w, 0), 0) AS do_,
+             greatest(t - coalesce(max(t) OVER w, 0), 0) AS dt
+      FROM c WINDOW w AS (PARTITION BY run_id, msg ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+u AS (SELECT run_id, seq,
+             CAST(sum(di) OVER r AS BIGINT) AS used_input, CAST(sum(do_) OVER r AS BIGINT) AS used_output,
+             CAST(sum(dt) OVER r AS BIGINT) AS used_total
+      FROM d WINDOW r AS (PARTITION BY run_id ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+f AS (SELECT *, greatest(used_input, used_output, used_total) / 200000.0 AS fraction FROM u)
+SELECT run_id, seq, used_input, used_output, used_total, fraction,
+       CASE WHEN fraction >= 1.0 THEN 'stop' WHEN fraction >= 0.8 THEN 'warn' ELSE 'ok' END AS level,
+       fraction >= 0.8 AND seq = min(CASE WHEN fraction >= 0.8 THEN seq END) OVER (PARTITION BY run_id) AS warned
+FROM f
+"""
+
+SUBAGENT_TIMELINE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (thread_id, seq) run_id, seq, event_type, created_at,
+                   CASE WHEN json_valid(content) THEN content END AS cj
+            FROM run_events WHERE event_type IN ('subagent.start', 'subagent.step', 'subagent.end')),
+r AS (SELECT run_id, seq, event_type, created_at, json_extract_string(cj, '$.task_id') AS task_id,
+             json_extract_string(cj, '$.text') AS text
+      FROM ev WHERE json_type(cj) = 'OBJECT' AND coalesce(json_extract_string(cj, '$.task_id'), '') <> ''),
+g AS (SELECT run_id, task_id, min(created_at) FILTER (WHERE event_type = 'subagent.start') AS started_at,
+             max(created_at) FILTER (WHERE event_type = 'subagent.end') AS ended_at,
+             count(*) FILTER (WHERE event_type = 'subagent.step') AS steps, arg_max(text, seq) AS t,
+             bool_or(event_type = 'subagent.end') AS complete
+      FROM r GROUP BY 1, 2)
+SELECT run_id, task_id, started_at, ended_at, steps, substring(t, 1, 8192) AS last_text,
+       coalesce(length(t) > 8192, false) AS truncated, complete
+FROM g
+"""
+
+ATTRIBUTE_TOKENS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (thread_id, seq) run_id,
+                   CASE WHEN json_valid(content) THEN content END AS cj,
+                   CASE WHEN json_valid(metadata) THEN metadata END AS mj
+            FROM run_events WHERE event_type = 'llm.ai.response'),
+s AS (SELECT run_id,
+             json_extract_string(cj, '$.tool_calls[*].name') AS names,
+             json_extract_string(cj, '$.content') AS text,
+             coalesce(TRY_CAST(json_extract(mj, '$.usage.total_tokens') AS BIGINT), 0) AS t,
+             coalesce(TRY_CAST(json_extract(mj, '$.usage.input_tokens') AS BIGINT), 0)
+             + coalesce(TRY_CAST(json_extract(mj, '$.usage.output_tokens') AS BIGINT), 0) AS io
+      FROM ev),
+l AS (SELECT run_id,
+             CASE WHEN list_contains(names, 'write_todos') THEN 'todo_update'
+                  WHEN list_contains(names, 'task') THEN 'subagent_dispatch'
+                  WHEN coalesce(len(names), 0) > 0 THEN 'tool_batch'
+                  WHEN regexp_replace(coalesce(text, ''), '^\\s+|\\s+$', '', 'g') <> '' THEN 'final_answer'
+                  ELSE 'thinking' END AS label,
+             CASE WHEN t = 0 THEN io ELSE t END AS tokens
+      FROM s)
+SELECT run_id, label, count(*) AS steps, CAST(sum(tokens) AS BIGINT) AS tokens FROM l GROUP BY 1, 2
+"""

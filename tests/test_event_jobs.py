@@ -12,6 +12,9 @@ CASES = [
     (jobs.latest_message_page, jobs.LATEST_MESSAGE_PAGE_SQL),
     (jobs.reconcile_run_status, jobs.RECONCILE_RUN_STATUS_SQL),
     (jobs.follow_up_chains, jobs.FOLLOW_UP_CHAINS_SQL),
+    (jobs.token_budget_flags, jobs.TOKEN_BUDGET_FLAGS_SQL),
+    (jobs.subagent_timeline, jobs.SUBAGENT_TIMELINE_SQL),
+    (jobs.attribute_tokens, jobs.ATTRIBUTE_TOKENS_SQL),
 ]
 
 
