@@ -299,3 +299,28 @@ l AS (SELECT run_id,
       FROM s)
 SELECT run_id, label, count(*) AS steps, CAST(sum(tokens) AS BIGINT) AS tokens FROM l GROUP BY 1, 2
 """
+
+ENRICH_HISTORY_SQL = f"""
+WITH v AS ({VISIBLE_HISTORY_SQL}),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY thread_id, run_id, user_id
+                                                     ORDER BY created_at DESC, feedback_id DESC) AS rn
+                        FROM feedback WHERE rating IN (1, -1) AND user_id IS NOT NULL) WHERE rn = 1),
+lastai AS (SELECT run_id, max(seq) AS seq FROM v WHERE event_type = 'llm.ai.response' GROUP BY run_id)
+SELECT v.thread_id, v.seq, v.run_id, v.event_type,
+       CASE WHEN v.event_type = 'llm.ai.response'
+            THEN CAST(trunc((epoch_us(r.updated_at) - epoch_us(r.created_at)) / 1e6) AS BIGINT) END AS duration_seconds,
+       k.rating, k.feedback_id
+FROM v LEFT JOIN runs r ON r.run_id = v.run_id
+LEFT JOIN lastai l ON l.run_id = v.run_id AND l.seq = v.seq AND v.event_type = 'llm.ai.response'
+LEFT JOIN kept k ON l.seq IS NOT NULL AND k.thread_id = v.thread_id AND k.run_id = v.run_id AND k.user_id = r.user_id
+"""
+
+SEARCH_THREADS_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN json_valid(metadata_json) THEN metadata_json END AS mj FROM threads
+           WHERE user_id = '{SERVICE_USER}'),
+m AS (SELECT * FROM t WHERE json_type(mj) = 'OBJECT'
+        AND json_type(mj, '$.priority') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(mj, '$.priority') AS BIGINT) = 2)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY updated_at DESC, thread_id DESC) AS position, thread_id, display_name, updated_at
+  FROM m) WHERE position <= 100
+"""

@@ -244,3 +244,31 @@ m AS (SELECT thread_id, model, {'tokens': CAST(sum(coalesce(tokens, 0)) AS BIGIN
 SELECT s.*, (SELECT map_from_entries(list({'key': model, 'value': v})) FROM m WHERE m.thread_id = s.thread_id) AS by_model
 FROM s
 """
+
+RUN_TOKEN_DISTRIBUTION_SQL = """
+WITH v AS (SELECT status, CAST(total_tokens AS DOUBLE) AS v FROM runs WHERE total_tokens IS NOT NULL),
+s AS (SELECT status, count(*) AS n, min(v) AS mn, max(v) AS mx, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM v GROUP BY 1),
+b AS (SELECT v.status, CASE WHEN s.mx = s.mn THEN 1
+                            ELSE least(CAST(floor((v.v - s.mn) / ((s.mx - s.mn) / 10)) AS INTEGER) + 1, 10) END AS bin
+      FROM v JOIN s USING (status)),
+c AS (SELECT status, bin, count(*) AS count FROM b GROUP BY 1, 2),
+grid AS (SELECT status, CAST(unnest(range(1, 11)) AS INTEGER) AS bin FROM s)
+SELECT g.status, g.bin,
+       CASE WHEN s.mx = s.mn THEN s.mn ELSE s.mn + (g.bin - 1) * ((s.mx - s.mn) / 10) END AS lo,
+       CASE WHEN s.mx = s.mn THEN s.mx ELSE s.mn + g.bin * ((s.mx - s.mn) / 10) END AS hi,
+       coalesce(c.count, 0) AS count, s.n, s.mn AS min, s.q1, s.median, s.q3, s.mx AS max
+FROM grid g JOIN s USING (status) LEFT JOIN c USING (status, bin)
+"""
+
+LIST_RUNS_SQL = """
+SELECT r.user_id,
+       row_number() OVER (PARTITION BY r.user_id ORDER BY r.created_at DESC, r.run_id DESC) AS position,
+       r.run_id, r.thread_id, t.display_name AS thread_title, r.status, r.model_name, r.created_at,
+       greatest((epoch_us(CASE WHEN r.status IN ('pending', 'running') THEN TIMESTAMPTZ '2026-04-01 00:00:00+00'
+                               ELSE r.updated_at END) - epoch_us(r.created_at)) / 1e6, 0) AS duration_seconds,
+       CAST(coalesce(r.total_tokens, 0) AS BIGINT) AS total_tokens, CAST(coalesce(r.message_count, 0) AS BIGINT)
+         AS message_count,
+       CASE WHEN r.error IS NULL OR r.error = '' THEN NULL ELSE substring(r.error, 1, 300) END AS error_excerpt
+FROM runs r LEFT JOIN threads t ON t.thread_id = r.thread_id
+"""

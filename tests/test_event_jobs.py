@@ -6,6 +6,7 @@ import pytest
 
 from conftest import duck, duck_rows, rows_of
 from quarry.plans import events as jobs
+from quarry.plans import runs as run_jobs
 
 CASES = [
     (jobs.visible_history, jobs.VISIBLE_HISTORY_SQL),
@@ -31,3 +32,27 @@ def test_run_usage_counters_match_sql(spark, sf_dir, odd_dir, which):
     root = sf_dir if which == "sf" else odd_dir
     got = jobs.run_usage_rollup(spark, root).drop("token_usage_by_model")
     assert rows_of(got) == duck_rows(duck(root, "run_events"), jobs.RUN_USAGE_COUNTERS_SQL, got.columns)
+
+
+
+
+MORE = [
+    (jobs.enrich_history, jobs.ENRICH_HISTORY_SQL, ["run_events", "runs", "feedback"]),
+    (jobs.search_threads, jobs.SEARCH_THREADS_SQL, ["threads"]),
+    (run_jobs.run_token_distribution, run_jobs.RUN_TOKEN_DISTRIBUTION_SQL, ["runs"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,tables", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_more_match_sql(spark, sf_dir, odd_dir, job, sql, tables, which):
+    root = sf_dir if which == "sf" else odd_dir
+    got = job(spark, root)
+    assert rows_of(got) == duck_rows(duck(root, *tables), sql, got.columns)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_list_runs_matches_sql(spark, sf_dir, odd_dir, which):
+    root = sf_dir if which == "sf" else odd_dir
+    got = run_jobs.list_runs(spark, root).drop("cost")
+    assert rows_of(got) == duck_rows(duck(root, "runs", "threads"), run_jobs.LIST_RUNS_SQL, got.columns)
