@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 
 from quarry.operators import transcripts as tr
 from quarry.plans import transcripts as jobs
