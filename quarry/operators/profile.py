@@ -61,3 +61,22 @@ def summarize_categorical(df: DataFrame, top: int = 5) -> DataFrame:
         "column_name", F.col("rank").cast("int").alias("rank"), "value", "count",
         (F.col("count") / F.col("_rows")).alias("share"), F.col("count_non_null").cast("bigint").alias("count_non_null"),
         "distinct", (F.col("_rows") - F.col("count_non_null")).cast("bigint").alias("nulls"))
+
+
+def explore(df: DataFrame, where: str | None = None, columns: list[str] | None = None,
+            distinct_of: str | None = None, date_column: str | None = None) -> dict[str, DataFrame]:
+    """Filtered and projected rows, their count, distinct values or value counts of one column, and a date range.
+
+    Each entry is a lazy DataFrame: ``rows``, ``count``, ``values`` (value, count)
+    when ``distinct_of`` is given, and ``date_range`` (first, last) when
+    ``date_column`` is given.
+    """
+    rows = df.where(where) if where else df
+    if columns:
+        rows = rows.select(*columns)
+    out = {"rows": rows, "count": rows.agg(F.count(F.lit(1)).alias("rows"))}
+    if distinct_of:
+        out["values"] = rows.groupBy(distinct_of).agg(F.count(F.lit(1)).alias("count"))
+    if date_column:
+        out["date_range"] = rows.agg(F.min(date_column).alias("first"), F.max(date_column).alias("last"))
+    return out
