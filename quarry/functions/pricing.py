@@ -50,9 +50,17 @@ def price_lookup(prices: DataFrame) -> DataFrame:
     return named.groupBy("price_name").agg(F.min("price").alias("price"))
 
 
+def checked_lookup(prices: DataFrame) -> DataFrame:
+    """The price lookup, marked for broadcast once its row count is proven small."""
+    return small_side(price_lookup(prices))
+
+
 def attach_price(df: DataFrame, name_col: str, lookup: DataFrame, out: str) -> DataFrame:
-    """Add struct column ``out`` with the price for ``name_col`` (exact, then lower case)."""
-    small = small_side(lookup)
+    """Add struct column ``out`` with the price for ``name_col`` (exact, then lower case).
+
+    ``lookup`` comes from :func:`checked_lookup`, so the size check runs once per job.
+    """
+    small = lookup
     exact = small.select(F.col("price_name").alias("_pe_name"), F.col("price").alias("_pe"))
     lower = small.select(F.col("price_name").alias("_pl_name"), F.col("price").alias("_pl"))
     return (

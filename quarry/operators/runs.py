@@ -39,7 +39,7 @@ def priced_entries(runs: DataFrame, prices: DataFrame, keep: Sequence[str] = ())
     Columns: run_id, kept columns, model key, entry counters, ``entry_price`` and the
     run's ``fallback_cost`` (run totals priced under model_name, no cache discount).
     """
-    lookup = pricing.price_lookup(prices)
+    lookup = pricing.checked_lookup(prices)
     base = runs.select(
         "run_id", "model_name", "total_input_tokens", "total_output_tokens", "token_usage_by_model",
         *[c for c in keep if c not in ("run_id", "model_name", "total_input_tokens", "total_output_tokens")],
