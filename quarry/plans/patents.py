@@ -283,3 +283,26 @@ deg AS (SELECT node, count(*) AS degree FROM (SELECT a AS node FROM edges UNION
 SELECT a, b, weight, da.degree AS degree_a, db.degree AS degree_b
 FROM edges JOIN deg da ON da.node = a JOIN deg db ON db.node = b
 """
+
+_LEVELS_SQL = "[" + ", ".join(str(level) for level in pt.LEVELS) + "]"
+
+INDUSTRY_QUANTILES_SQL = f"""
+WITH c AS ({CLEAN_PATENT_RECORDS_SQL}),
+s AS (SELECT *, 'global' AS scope FROM c WHERE subclass <> ''
+      UNION ALL SELECT *, 'china' AS scope FROM c WHERE subclass <> '' AND country_name = '中国'),
+st AS (SELECT scope, subclass, count(*) AS patent_count, avg(cited) AS avg_cited, avg(family) AS avg_family,
+              avg(claims) AS avg_claims, avg(value_score) AS avg_value,
+              quantile_cont(cited, {_LEVELS_SQL}) AS cited_dist, quantile_cont(family, {_LEVELS_SQL}) AS family_dist,
+              quantile_cont(claims, {_LEVELS_SQL}) AS claims_dist,
+              quantile_cont(value_score, {_LEVELS_SQL}) AS value_dist
+       FROM s GROUP BY 1, 2),
+ap AS (SELECT scope, subclass, unnest(list_filter(list_transform(string_split(applicants_normal, ','),
+                                                                 lambda x: trim(x)), lambda x: x <> '')) AS applicant
+       FROM s),
+pa AS (SELECT scope, subclass, applicant, count(*) AS patents FROM ap GROUP BY ALL),
+d AS (SELECT scope, subclass, count(*) AS enterprise_count, avg(patents) AS avg_density,
+             quantile_cont(patents, {_LEVELS_SQL}) AS density_dist FROM pa GROUP BY ALL)
+SELECT scope, subclass, patent_count, enterprise_count, avg_cited, avg_family, avg_claims, avg_value, avg_density,
+       density_dist, cited_dist, family_dist, claims_dist, value_dist
+FROM st JOIN d USING (scope, subclass)
+"""

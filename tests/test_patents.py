@@ -24,6 +24,7 @@ SQL_CASES = [
     (jobs.geographic_funnel, jobs.GEOGRAPHIC_FUNNEL_SQL),
     (jobs.applicant_concentration, jobs.APPLICANT_CONCENTRATION_SQL),
     (jobs.collaboration_network, jobs.COLLABORATION_NETWORK_SQL),
+    (jobs.industry_quantiles, jobs.INDUSTRY_QUANTILES_SQL),
 ]
 
 
