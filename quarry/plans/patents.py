@@ -306,3 +306,44 @@ SELECT scope, subclass, patent_count, enterprise_count, avg_cited, avg_family, a
        density_dist, cited_dist, family_dist, claims_dist, value_dist
 FROM st JOIN d USING (scope, subclass)
 """
+
+PEER_PERCENTILES_SQL = f"""
+WITH top AS ({ENTERPRISE_TOP_SUBCLASSES_SQL}),
+q AS ({INDUSTRY_QUANTILES_SQL}),
+ff AS (SELECT enterprise_name, min(filed_on) AS first_filed_on FROM ({_ENTERPRISE_ROWS_SQL})
+       WHERE filed_on IS NOT NULL GROUP BY 1),
+j AS (SELECT t.enterprise_name, q.scope, t.subclass, t.cnt, t.avg_cited, t.avg_family,
+             t.cnt / (date_diff('day', ff.first_filed_on, DATE '2026-01-01') / 365.25 + 0.5) AS density,
+             q.density_dist, q.cited_dist, q.family_dist
+      FROM top t JOIN ff USING (enterprise_name) JOIN q ON q.subclass = t.subclass)
+SELECT enterprise_name, scope, subclass, cnt,
+       CASE WHEN coalesce(density, 0) > density_dist[99] THEN 100.0
+            ELSE 100.0 * list_position(list_transform(density_dist, lambda x: coalesce(density, 0) <= x), true) / 99
+       END AS pct_density,
+       CASE WHEN coalesce(avg_cited, 0) > cited_dist[99] THEN 100.0
+            ELSE 100.0 * list_position(list_transform(cited_dist, lambda x: coalesce(avg_cited, 0) <= x), true) / 99
+       END AS pct_cited,
+       CASE WHEN coalesce(avg_family, 0) > family_dist[99] THEN 100.0
+            ELSE 100.0 * list_position(list_transform(family_dist, lambda x: coalesce(avg_family, 0) <= x), true) / 99
+       END AS pct_family
+FROM j
+"""
+
+RANK_ENTERPRISES_SQL = f"""
+WITH p AS ({PEER_PERCENTILES_SQL}),
+g AS (SELECT enterprise_name, scope,
+             sum(pct_density * cnt) / sum(cnt) AS pct_density, sum(pct_cited * cnt) / sum(cnt) AS pct_cited,
+             sum(pct_family * cnt) / sum(cnt) AS pct_family,
+             list(subclass ORDER BY cnt DESC, subclass) AS top3_subclasses,
+             list(cnt ORDER BY cnt DESC, subclass) AS top3_counts
+      FROM p GROUP BY 1, 2)
+SELECT enterprise_name, scope, top3_subclasses[1] AS main_subclass, top3_subclasses, top3_counts,
+       pct_density, pct_cited, pct_family, (pct_density + pct_cited + pct_family) / 3 AS pct_composite,
+       CASE WHEN (pct_density + pct_cited + pct_family) / 3 >= 90 THEN 'leading'
+            WHEN (pct_density + pct_cited + pct_family) / 3 >= 70 THEN 'excellent'
+            WHEN (pct_density + pct_cited + pct_family) / 3 >= 50 THEN 'above_average'
+            WHEN (pct_density + pct_cited + pct_family) / 3 >= 30 THEN 'average'
+            WHEN (pct_density + pct_cited + pct_family) / 3 >= 10 THEN 'lagging'
+            ELSE 'bottom' END AS level
+FROM g
+"""

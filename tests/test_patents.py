@@ -25,6 +25,8 @@ SQL_CASES = [
     (jobs.applicant_concentration, jobs.APPLICANT_CONCENTRATION_SQL),
     (jobs.collaboration_network, jobs.COLLABORATION_NETWORK_SQL),
     (jobs.industry_quantiles, jobs.INDUSTRY_QUANTILES_SQL),
+    (jobs.peer_percentiles, jobs.PEER_PERCENTILES_SQL),
+    (jobs.rank_enterprises, jobs.RANK_ENTERPRISES_SQL),
 ]
 
 
