@@ -3,10 +3,11 @@
 A document is the set of its distinct word shingles.  Each set gets many minima under different
 hash functions; bands of minima name the buckets in which similar documents meet, and the low bits
 of all minima are packed into a short signature.  Documents with equal sets collapse into one class
-first.  Within a bucket every class is compared with the bucket's first class only; pairs whose
-signatures agree too little, after correction for chance agreement, are dropped and the rest is
+first.  Within a bucket every class is compared with one only, the likely origin of the others; pairs
+whose signatures agree too little, after correction for chance agreement, are dropped and the rest is
 confirmed on the full sets.  Confirmed links give components.  Classes that share a bucket but still
 lie in different components are then compared with each other, so no link between groups is lost.
+Most of those pairs are ruled out beforehand by how many shingles each class has for itself.
 
 With 32 bands of 5 minima a pair of similarity 0.8 misses every bucket once in 300,000 times.
 
@@ -27,17 +28,19 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import write_output
 
 BANDS, ROWS = 32, 5
+#: Minima in a signature; the first of them also make up the bands.
+MINIMA = 320
 #: Low bits kept of each minimum; the packed signature holds 32 minima in 64 bits.
 LOW_BITS = 2
-#: Signature estimates spread by about 0.04; pairs this far below the threshold can't reach it.
-MARGIN = 0.25
+#: Estimates at a similarity of 0.8 spread by 0.027; one in 50,000 falls this far below it.
+MARGIN = 0.11
 
 _random = np.random.default_rng(20240229)
-_SCALE = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-_SHIFT = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)[:, None]
+_SCALE = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
+_SHIFT = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)[:, None]
 _PLACES = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 512
+_BLOCK = 256
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -91,7 +94,7 @@ def _signature(text: str | None, size: int) -> tuple[int, bytes | None, list[int
     if not len(values):
         return 0, None, [], []
     lowest = minima(values)
-    bands = _mixed((lowest.reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
+    bands = _mixed((lowest[:BANDS * ROWS].reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
                    + np.arange(BANDS, dtype=np.uint64))
     low = _mixed(lowest) & np.uint64(2**LOW_BITS - 1)
     packed = (low.reshape(-1, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(LOW_BITS))).sum(axis=1, dtype=np.uint64)
@@ -114,7 +117,25 @@ def estimated(a: str, b: str) -> Column:
     differing = F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> x ^ y), 0, (n, d) -> "
                        f"n + cast(bit_count((d | shiftrightunsigned(d, 1)) & {0x5555555555555555}L) as int))")
     chance = 2.0**-LOW_BITS
-    return (1 - differing / (BANDS * ROWS) - chance) / (1 - chance)
+    return (1 - differing / MINIMA - chance) / (1 - chance)
+
+
+def _renamed(*columns: str) -> list[Column]:
+    return [F.col(c).alias(f"other_{c}") for c in columns]
+
+
+def _as_pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+
+
+def _may_link(threshold: float) -> Column:
+    """Whether two classes can reach the threshold at all, and their signatures suggest it.
+
+    The intersection is at most the smaller number of shingles that other classes have too.
+    """
+    most = F.least("common", "other_common")
+    possible = 100 * most >= round(100 * threshold) * (F.col("size") + F.col("other_size") - most)
+    return possible & (estimated("bits", "other_bits") >= threshold - MARGIN)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -164,40 +185,44 @@ def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     signed = write_output(spark, signatures(docs, size), "near-dedup", "signatures")
     classes = signed.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash", "bands", "bits")).alias("c")).select("node", "c.*")
-    in_bands = classes.select("node", "doc_id", "text_hash", "bits", F.explode("bands").alias("bucket"))
-    firsts = in_bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = write_output(spark, in_bands.join(firsts.drop("n"), "bucket"), "near-dedup", "buckets")
-
-    bits = met.select(F.col("node").alias("first"), F.col("bits").alias("first_bits")).distinct()
-    lowest = threshold - MARGIN
-    pairs = (met.where("node != first").select("first", "node", "bits").distinct().join(bits, "first")
-             .where(estimated("bits", "first_bits") >= lowest)
-             .select(F.col("first").alias("a"), F.col("node").alias("b")))
+    in_bands = classes.select("node", F.explode("bands").alias("bucket"))
+    crowded = in_bands.groupBy("bucket").count().where("count > 1").select("bucket")
+    met = write_output(spark, in_bands.join(crowded, "bucket"), "near-dedup", "buckets")
 
     def shingle_sets(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, size).view(np.int64) for text in texts], dtype=object)
 
-    to_read = met.select("node", "doc_id", "text_hash").distinct()
+    to_read = classes.select("node", "doc_id", "text_hash", "bits").join(met.select("node").distinct(), "node")
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sets = write_output(spark, (
         keyed.join(to_read, ["doc_id", "text_hash"]).dropDuplicates(["node"])
-        .select("node", F.pandas_udf(shingle_sets, "array<long>")("text").alias("shingles"))
+        .select("node", "bits", F.pandas_udf(shingle_sets, "array<long>")("text").alias("shingles"))
     ), "near-dedup", "sets")
-
-    links = write_output(spark, _confirmed(pairs, sets, threshold), "near-dedup", "links")
-    first_groups = components(links)
-    labelled = met.join(first_groups, "node", "left").select(
-        "bucket", "node", "bits", F.coalesce("component", "node").alias("component"))
+    # Shingles that no other class has can't be in any intersection.
+    own = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("node").count())
+    nodes = sets.select("node", "bits", F.size("shingles").alias("size")).join(own, "node", "left").select(
+        "node", "bits", "size", (F.col("size") - F.coalesce("count", F.lit(0))).alias("common"))
+    met = write_output(spark, met.join(nodes, "node"), "near-dedup", "members")
+
+    # The class with the smallest share of shingles of its own is the likely origin of a bucket's others.
+    origin = met.groupBy("bucket").agg(F.max(F.struct(
+        F.col("common") / F.col("size"), *_renamed("node", "bits", "size", "common"))).alias("o")).select("bucket", "o.*")
+    pairs = met.join(origin, "bucket").where((F.col("node") != F.col("other_node")) & _may_link(threshold))
+    links = write_output(spark, _confirmed(_as_pairs(pairs), sets, threshold), "near-dedup", "links")
+    groups = components(links)
+
+    # What can't link at all needs no partner; the rest of each bucket that holds several components meets.
+    labelled = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    labelled = write_output(spark, labelled.join(apart.select("bucket"), "bucket"), "near-dedup", "apart")
-    others = labelled.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "bits", "component")))
-    late_pairs = (
-        labelled.join(others, (labelled["bucket"] == others["bucket"]) & (F.col("component") < F.col("other_component"))
-                      & (estimated("bits", "other_bits") >= lowest))
-        .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    )
-    late_links = write_output(spark, _confirmed(late_pairs, sets, threshold), "near-dedup", "late-links")
-    groups = first_groups if late_links.isEmpty() else components(links.unionAll(late_links))
+    labelled = write_output(spark, labelled.where(100 * F.col("common") >= round(100 * threshold) * F.col("size"))
+                            .join(apart.select("bucket"), "bucket"), "near-dedup", "apart")
+    others = labelled.select("bucket", *_renamed("node", "bits", "size", "common", "component"))
+    late_pairs = labelled.join(others, (labelled["bucket"] == others["bucket"])
+                               & (F.col("component") < F.col("other_component")) & _may_link(threshold))
+    late_links = write_output(spark, _confirmed(_as_pairs(late_pairs), sets, threshold), "near-dedup", "late-links")
+    if not late_links.isEmpty():
+        groups = components(links.unionAll(late_links))
 
     rows = signed.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
