@@ -44,7 +44,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table has no file to take the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_output(spark: SparkSession, df: DataFrame, job: str, part: str,
