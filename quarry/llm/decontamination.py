@@ -113,7 +113,7 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
             "hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))).alias("_cut")).distinct()
     # Each piece is one word with the separators after it; the first may be separators only.
     pieces = F.regexp_extract_all("text", F.lit(
-        r"(^[\x00-\x2F\x3A-\x60\x7B-\x7F]+|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)"))
+        r"(^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)"))
     lead = F.when(F.col("text").rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 0).otherwise(1)
     kept = F.expr("filter(_pieces, (p, i) -> not array_contains(_cut, i + _lead))")
     return (
