@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import write_output
+
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
                   partitions: int | None = None) -> DataFrame:
@@ -18,15 +20,17 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     each partition numbers its rows locally, and a small per-(partition, group) count
     table supplies the offsets.
     """
+    # Both uses below read the same written rows: range boundaries are sampled, so partitioning twice
+    # could cut the rows at different places.
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
-    ranged = (
+    ranged = write_output(spark, (
         df.repartitionByRange(n, *key_cols, *order)
         .sortWithinPartitions(*key_cols, *order)
         .withColumn("_nw_pid", F.spark_partition_id())
         .withColumn("_nw_mid", F.monotonically_increasing_id())
-    )
+    ), "numbering", "rows")
     counts = ranged.groupBy("_nw_pid", *keys).agg(
         F.min("_nw_mid").alias("_nw_first"), F.count(F.lit(1)).alias("_nw_n")
     )

@@ -168,8 +168,8 @@ REDACTIONS = [
     (r"(?i)([?&](?:token|key|api_key|apikey|secret|password|passwd|sig|signature|access_token)=)[^&#\s]+",
      "$1<redacted>"),                                                                  # secret query values
     (r"(?i)(--(?:token|password|passwd|secret|api-key|apikey)[= ])\S+", "$1<redacted>"),  # command-line flags
-    (r"(?i)\b([A-Z0-9_]*(?:SECRET|TOKEN|PASSWORD|PASSWD|API_KEY|APIKEY|PRIVATE_KEY)[A-Z0-9_]*\s*[=:]\s*)"
-     r"(\"[^\"]*\"|'[^']*'|\S+)", "$1<redacted>"),                                     # secret assignments
+    (r"(?i)\b([A-Z0-9_]*(?:SECRET|TOKEN|PASSWORD|PASSWD|API_KEY|APIKEY|PRIVATE_KEY)[A-Z0-9_]*[\"']?\s*[=:]\s*)"
+     r"(\"(?:[^\"\\]++|\\.)*+\"|'[^']*'|\S+)", "$1<redacted>"),                                     # secret assignments
     (r"(?i)\b(Bearer\s+)[A-Za-z0-9._~+/=-]{8,}", "$1<redacted>"),                       # bearer tokens
     (r"\b(sk-[A-Za-z0-9_-]{16,}|AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|"
      r"AIza[0-9A-Za-z_-]{35})\b", "<redacted>"),                                       # well-known API key shapes
@@ -180,8 +180,8 @@ def redact(text: Column, known_secrets: list[str] | None = None) -> Column:
     out = text
     for pattern, replacement in REDACTIONS:
         out = F.regexp_replace(out, pattern, replacement)
-    for secret in known_secrets or []:
-        if len(secret) >= 6:
+    for secret in sorted(known_secrets or [], key=len, reverse=True):  # one may be part of a longer one
+        if len(secret) >= 8:
             out = F.regexp_replace(out, _quote(secret), "<redacted>")
     return out
 
@@ -252,6 +252,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract(html, r"(?is)<body\b[^>]*>(.*)</body>", 1), F.lit("")), html)
     origin = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
     folder = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^?#]*/)", 1)
+    # In a replacement, $ and the backslash have a meaning of their own.
+    origin, folder = (F.regexp_replace(part, r"([\\$])", r"\\$1") for part in (origin, folder))
     md = main
     for level in range(1, 7):
         md = F.regexp_replace(md, rf"(?is)<h{level}\b[^>]*>(.*?)</h{level}>", "\n\n" + "#" * level + " $1\n\n")

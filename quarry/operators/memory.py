@@ -152,8 +152,12 @@ def merge_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0.7, ma
     adds = updates.where(F.col("action") == "add").select(
         "update_id", *GROUP, "proposed_at", "fact_id", "content", "category", "confidence", "expected_valid_days",
         "base_revision")
-    current = facts.select("fact_id", F.col("revision").alias("_rev"))
-    targeted = adds.where(F.col("fact_id").isNotNull()).join(current, "fact_id", "left")
+    # A proposal can only revise a fact of its own user and agent.
+    current = facts.select(F.col("fact_id").alias("_fact"), *[F.col(c).alias(f"_{c}") for c in GROUP],
+                           F.col("revision").alias("_rev"))
+    same_owner = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
+    targeted = adds.where(F.col("fact_id").isNotNull()).join(
+        current, [F.col("fact_id") == F.col("_fact"), *same_owner], "left").drop("_fact", *[f"_{c}" for c in GROUP])
     revise_ok = targeted.where(F.col("_rev").isNotNull() & (F.col("base_revision") == F.col("_rev")))
     # One revision per fact and cycle: the earliest proposal at the current revision wins.
     revise = top_per_group(revise_ok, ["fact_id"], [F.col("proposed_at").asc(), F.col("update_id").asc()], 1, "_w")
@@ -207,8 +211,8 @@ def consolidate_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0
     A decision is accepted when its distinct existing, unprotected sources of the
     same group number ``min_sources`` to ``max_sources``, none is used by an
     earlier accepted decision, and its confidence (capped at the best source's)
-    meets ``threshold``. The merged fact takes the newest source date and the
-    shortest source lifetime (at least one day). Returns (new facts, accepted).
+    meets ``threshold``. The merged fact takes the newest source date and
+    lasts until the earliest deadline of its sources (at least one day). Returns (new facts, accepted).
     """
     decisions = updates.where(F.col("action") == "consolidate").select(
         "update_id", *GROUP, "proposed_at", "content", "category", "confidence",
@@ -223,7 +227,11 @@ def consolidate_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0
         F.collect_list(F.col("f.fact_id")).alias("_eligible"),
         F.max(F.col("f.confidence")).alias("_best"),
         F.max(F.col("f.created_at")).alias("_newest"),
-        F.min(lifetime_days(F.col("f.expected_valid_days"))).alias("_life"))
+        F.min(F.unix_timestamp("f.created_at") + 86_400 * lifetime_days(F.col("f.expected_valid_days"))).alias("_due"),
+        F.min(lifetime_days(F.col("f.expected_valid_days"))).alias("_shortest"))
+    # The merged fact is dated like its newest source and lasts until the first source would have expired.
+    per = per.withColumn("_life", F.coalesce(
+        F.floor((F.col("_due") - F.unix_timestamp("_newest")) / 86_400), F.col("_shortest"))).drop("_due", "_shortest")
     cand = decisions.join(per, "update_id").where(
         (F.size("_eligible") == F.size("sources")) & (F.size("sources") >= min_sources)
         & (F.size("sources") <= max_sources))

@@ -279,11 +279,11 @@ def enterprise_features(patents: DataFrame, as_of: date, recent_years: int = 3)
         F.count_if(F.col("legal_status").isin(*VALID_STATUSES)).alias("valid_count"),
         F.count_if(F.col("digital") != "").alias("digital_count"),
         F.count_if(F.col("green") != "").alias("green_count"),
-        # Company attributes repeat on every row of an enterprise; take the smallest for a stable pick.
-        F.min("company_type").alias("company_type"),
-        F.min("tech_flag").alias("tech_flag"),
-        F.min("company_size").alias("company_size"),
-        F.min("listing").alias("listing"),
+        # Company attributes repeat on every row of an enterprise; take the smallest filled one for a stable pick.
+        F.coalesce(F.min(F.nullif("company_type", F.lit(""))), F.lit("")).alias("company_type"),
+        F.coalesce(F.min(F.nullif("tech_flag", F.lit(""))), F.lit("")).alias("tech_flag"),
+        F.coalesce(F.min(F.nullif("company_size", F.lit(""))), F.lit("")).alias("company_size"),
+        F.coalesce(F.min(F.nullif("listing", F.lit(""))), F.lit("")).alias("listing"),
     )
     subclasses = rows.where(F.col("ipc_codes") != "").select(
         "enterprise_name", F.explode(row_subclasses(F.col("ipc_codes"))).alias("item")

@@ -11,6 +11,7 @@ checkpoint directory.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
         current = sc.getCheckpointDir()

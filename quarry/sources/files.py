@@ -30,7 +30,7 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     ext = F.lower(F.regexp_extract(rel, r"\.([^./]+)$", 1))
     utf16 = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
     as_utf8 = F.try_validate_utf8(content.cast("string"))
-    binary = (ext.isin(*BINARY_EXTENSIONS) | (F.instr(F.hex(content), "00") % 2 == 1) & ~utf16
+    binary = (ext.isin(*BINARY_EXTENSIONS) | (F.contains(content, F.lit(bytearray(1)))) & ~utf16
               | (as_utf8.isNull() & ~utf16))
     sensitive = rel.rlike(SENSITIVE_PATH)
     large = F.col("length") > MAX_TEXT_BYTES
