@@ -2,19 +2,15 @@
 
 A thread's messages are ordered by ``pos``. Per-thread sequence logic is written
 as window functions partitioned by thread (sorted, spill-capable, no Python), and
-per-row text work uses built-in regular expressions. Only the canonical JSON key
-of a tool call set is computed in Python, as an Arrow-batched pandas UDF.
+per-row text and JSON work uses built-in functions.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+
+from quarry.functions import json as J
 
 WS = r"(?U)\s"
 DEFAULT_TITLE = "New Conversation"
@@ -200,45 +196,36 @@ def detect_tool_overuse(messages: DataFrame, window: int = 50, warn: int = 30, s
     return named.select("thread_id", "pos", "index", "name", "count", level.alias("level"))
 
 
-_SALIENT = ("path", "url", "query", "command", "pattern", "glob", "cmd")
-
+#: Arguments that name what a call looks at.
+TARGETS = ("path", "url", "query", "command", "pattern", "glob", "cmd")
+WRITING_TOOLS = ("write_file", "str_replace")
+BLOCK_LINES = 200
 
-def _dumps(value) -> str:
-    return json.dumps(value, sort_keys=True, default=str)
 
+def call_key(call: Column) -> Column:
+    """What two calls share when one repeats the other: the tool and the arguments that matter.
 
-def _line(value, default: int) -> int:
-    try:
-        return int(value) if value is not None else default
-    except (TypeError, ValueError):
-        return default
-
+    Reads of a file match within blocks of lines and writes only with all arguments equal; other
+    calls match by their targets, or by all arguments if they name none.  Arguments are compared as
+    JSON with sorted keys; text that is no JSON object counts as an empty one.
+    """
+    parsed = J.parse(call["args"])
+    args = F.when(J.is_object(parsed), parsed).otherwise(F.parse_json(F.lit("{}")))
 
-def call_key(name: str | None, args_text: str | None) -> str:
-    """Canonical key of one tool call: its name plus the arguments that identify repeats."""
-    name = name or ""
-    try:
-        args = json.loads(args_text) if args_text is not None else {}
-    except ValueError:
-        args = {}
-    if not isinstance(args, dict):
-        args = {}
-    if name == "read_file":
-        start = _line(args.get("start_line"), 1)
-        end = _line(args.get("end_line"), start)
-        lo, hi = sorted((start, end))
-        return f"{name}:{args.get('path') or ''}:{(max(lo, 1) - 1) // 200}-{(max(hi, 1) - 1) // 200}"
-    if name in ("write_file", "str_replace"):
-        return f"{name}:{_dumps(args)}"
-    salient = {k: args[k] for k in _SALIENT if args.get(k) is not None}
-    return f"{name}:{_dumps(salient or args)}"
+    def given(name: str) -> Column:
+        value = F.try_variant_get(args, f"$.{name}", "variant")
+        return F.when(~F.is_variant_null(value), F.to_json(value))
 
+    def block(name: str, missing: Column) -> Column:
+        return F.floor((F.coalesce(J.get(args, f"$.{name}", "bigint"), missing) - 1) / BLOCK_LINES).cast("string")
 
-@pandas_udf(StringType())
-def turn_key(tool_calls: pd.Series) -> pd.Series:
-    """Order-free key of a message's call list: the sorted call keys as JSON."""
-    return tool_calls.map(
-        lambda cs: None if cs is None else _dumps(sorted(call_key(c["name"], c["args"]) for c in cs)))
+    first_line = F.coalesce(J.get(args, "$.start_line", "bigint"), F.lit(1))
+    tool = F.coalesce(call["name"], F.lit(""))
+    targets = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), given(name)) for name in TARGETS]))
+    return F.struct(tool.alias("tool"), (
+        F.when(tool == "read_file", F.array(given("path"), block("start_line", F.lit(1)), block("end_line", first_line)))
+        .when(tool.isin(*WRITING_TOOLS) | (F.size(targets) == 0), F.array(F.to_json(args)))
+        .otherwise(targets)).alias("arguments"))
 
 
 def detect_loops(messages: DataFrame, window: int = 20, warn: int = 3, stop: int = 5) -> DataFrame:
@@ -248,7 +235,7 @@ def detect_loops(messages: DataFrame, window: int = 20, warn: int = 3, stop: int
     the previous turn with the same key is more than ``window`` turns.
     """
     turns = messages.where((F.col("type") == "ai") & (F.size("tool_calls") > 0)).select(
-        "thread_id", "pos", turn_key(F.col("tool_calls")).alias("key"))
+        "thread_id", "pos", F.sort_array(F.transform("tool_calls", call_key)).alias("key"))
     turns = turns.withColumn("_t", F.row_number().over(thread_window("pos")))
     same = Window.partitionBy("thread_id", "key").orderBy("_t")
     turns = turns.withColumn("count", F.count(F.lit(1)).over(same.rangeBetween(-(window - 1), 0)).cast("int"))

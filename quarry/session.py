@@ -10,6 +10,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -44,6 +45,9 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Streaming state lives on disk, so the keys a job remembers don't have to fit an executor's heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
@@ -77,3 +81,11 @@ def work_root(spark: SparkSession) -> str:
 def new_output(spark: SparkSession, job: str, part: str) -> str:
     """A fresh, never reused location for one output of one job run."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}/{part}"
+
+
+def job_state(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a streaming job over one source keeps its results and progress.
+
+    It is the same on every call, so a job that is started again resumes where it stopped.
+    """
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:24]}"

@@ -3,7 +3,8 @@
 Each job reads its table as a file stream with the table's schema enforced,
 runs under a checkpoint, and writes to folders under the work root. The
 functions of (spark, root) run the stream to completion over the data present
-(``availableNow``) and return the current result; a long-running deployment
+(``availableNow``) and return the current result; called again, they process only
+what has been added since. A long-running deployment
 calls the ``start_*`` functions with ``available_now=False`` instead.
 """
 
@@ -24,8 +25,8 @@ DEDUPE_SECONDS = 600
 QUIET_SECONDS = 30
 
 
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = session.new_output(spark, job, "state")
+def _folders(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+    base = session.job_state(spark, job, root)
     return base, f"{base}/_checkpoint"
 
 
@@ -53,7 +54,7 @@ def start_run_usage(stream: DataFrame, base: str, checkpoint: str, available_now
 def stream_run_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per-run token counters kept current as AI responses stream in."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_run_usage")
+    base, checkpoint = _folders(spark, "stream_run_usage", root)
     start_run_usage(event_stream(spark, root), base, checkpoint).awaitTermination()
     return latest(spark, base, ["run_id"])
 
@@ -82,7 +83,7 @@ def start_tail(stream: DataFrame, out: str, checkpoint: str, available_now: bool
 def stream_tail_events(spark: SparkSession, root: str) -> DataFrame:
     """Every event of the log delivered once, resuming after the last delivered one."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_tail_events")
+    base, checkpoint = _folders(spark, "stream_tail_events", root)
     start_tail(event_stream(spark, root), f"{base}/delivered", checkpoint).awaitTermination()
     return spark.read.parquet(f"{base}/delivered").drop("batch_id")
 
@@ -111,7 +112,7 @@ def quiet_sessions(events: DataFrame, gap_seconds: int = QUIET_SECONDS) -> DataF
 def stream_debounce_updates(spark: SparkSession, root: str) -> DataFrame:
     """One update per quiet-separated session of each thread and user, as message events stream in."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_debounce_updates")
+    base, checkpoint = _folders(spark, "stream_debounce_updates", root)
     messages = event_stream(spark, root).where(F.col("category") == "message")
     run_keyed(messages, ["thread_id", "user_id"], quiet_sessions, base, checkpoint).awaitTermination()
     return latest(spark, base, ["thread_id", "user_id"])
@@ -149,7 +150,7 @@ def inbound_passes(events: DataFrame, window_seconds: int = DEDUPE_SECONDS) -> D
 def stream_dedupe_inbound(spark: SparkSession, root: str) -> DataFrame:
     """Inbound user messages with repeats inside ten minutes of the last passing copy removed."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_dedupe_inbound")
+    base, checkpoint = _folders(spark, "stream_dedupe_inbound", root)
     human = event_stream(spark, root).where(F.col("event_type") == ev.HUMAN).withColumn(
         "_key", F.coalesce(J.get(J.parse("content"), "$.id", "string"), F.concat(F.lit("#"), F.col("seq"))))
     run_keyed(human, ["thread_id", "_key"], lambda rows: inbound_passes(rows.drop("_key")).withColumn(
@@ -187,7 +188,7 @@ def tool_health(messages: DataFrame, warn_after: int = 3, block_after: int = 5)
 def stream_tool_health(spark: SparkSession, root: str) -> DataFrame:
     """Tool states per thread, kept current as tool results stream in."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_tool_health")
+    base, checkpoint = _folders(spark, "stream_tool_health", root)
     stream = event_stream(spark, root, "thread_messages").where(F.col("type") == "tool").withColumn(
         "name", F.coalesce(F.col("name"), F.lit("")))
     run_keyed(stream, ["thread_id", "name"], tool_health, base, checkpoint).awaitTermination()

@@ -15,6 +15,7 @@ from conftest import rows_of
 from quarry.operators import events as ev
 from quarry.sources.tables import read_table_stream
 from quarry.streaming import incremental, jobs
+from quarry.streaming.ingest import clean_events, event_log_ingest
 
 
 def _split(src: str, dest_root: str, table: str, parts: int, seed: int) -> list[pa.Table]:
@@ -160,3 +161,20 @@ def test_event_log_ingest_restart_and_quarantine(spark, odd_dir, tmp_path):
     assert bad.count() == ingest.quarantined(source).count() + ingest.quarantined(
         spark.createDataFrame(chunks[0].to_pandas(), source.schema)).count()
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_jobs_resume_where_they_stopped(spark, sf_dir, tmp_path):
+    chunks = _split(f"{sf_dir}/run_events.parquet", str(tmp_path), "run_events", 2, seed=5)
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, f"{tmp_path}/run_events.parquet/part-{i}.parquet")
+        delivered = jobs.stream_tail_events(spark, str(tmp_path))
+        usage = jobs.stream_run_usage(spark, str(tmp_path))
+        clean = event_log_ingest(spark, str(tmp_path))
+    events = spark.read.parquet(f"{tmp_path}/run_events.parquet")
+    assert rows_of(delivered) == rows_of(events.select(*jobs.TAIL_COLUMNS).distinct())
+    assert rows_of(usage) == rows_of(jobs.usage_totals(events).select(*usage.columns))
+    assert clean.count() == clean_events(events).count()
+    # Each call delivered its own part and nothing from before.
+    folders = {path.rsplit("/", 2)[1] for path in delivered.inputFiles()}
+    assert folders == {"batch_id=0", "batch_id=1"}
+    assert len(jobs.stream_tail_events(spark, str(tmp_path)).inputFiles()) == len(delivered.inputFiles())
