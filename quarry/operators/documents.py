@@ -28,6 +28,11 @@ def cjk_chars(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(CJK))
 
 
+def token_estimate(chars: Column, cjk: Column) -> Column:
+    """About four characters a token, two in the CJK scripts."""
+    return (F.floor((chars - cjk) / 4) + F.floor(cjk / 2)).cast("bigint")
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Per document: code points, CJK code points and the token estimate, plus its language's total.
 
@@ -36,8 +41,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "lang", F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("chars"),
                        cjk_chars(F.col("text")).cast("bigint").alias("cjk"))
-    rows = rows.withColumn("tokens", (F.floor((F.col("chars") - F.col("cjk")) / 4) + F.floor(F.col("cjk") / 2))
-                           .cast("bigint"))
+    rows = rows.withColumn("tokens", token_estimate(F.col("chars"), F.col("cjk")))
     per_lang = rows.groupBy(F.col("lang").alias("_lang")).agg(F.sum("tokens").cast("bigint").alias("lang_tokens"))
     return rows.join(per_lang, rows["lang"].eqNullSafe(per_lang["_lang"])).select(
         "doc_id", "lang", "chars", "cjk", "tokens", "lang_tokens")
@@ -198,19 +202,23 @@ def redact_documents(docs: DataFrame, known_secrets: list[str] | None = None) ->
 # ---------------------------------------------------------------- payload kinds
 
 def profile_payloads(docs: DataFrame) -> DataFrame:
-    """Kind of each document's text and what describes it: JSON keys, CSV columns, code symbols or counts."""
+    """Kind of each document's text and what describes it: JSON keys, CSV columns, code symbols or counts.
+
+    A CSV has a header and at least five rows, all with the same number of columns.
+    """
     t = F.coalesce(F.col("text"), F.lit(""))
     s = F.regexp_replace(t, r"^(?U)\s+|(?U)\s+$", "")
     v = F.try_parse_json(s)
     schema = F.schema_of_variant(v)
     first_line = F.regexp_extract(s, r"^([^\n]*)", 1)
     lines = F.size(F.split(s, "\n"))
-    comma_lines = F.size(F.filter(F.split(s, "\n"), lambda x: x.contains(",")))
+    commas = F.array_distinct(F.transform(F.split(F.regexp_replace(s, r'"[^"]*"', ""), "\n"),
+                                          lambda line: F.regexp_count(line, F.lit(","))))
     kind = (F.when(s == "", F.lit("empty"))
             .when(schema.startswith("OBJECT"), F.lit("json_object"))
             .when(schema.startswith("ARRAY"), F.lit("json_array"))
             .when(s.rlike(r"^<\?xml|^<([A-Za-z][\w:-]*)[^>]*>[\s\S]*</\1>$"), F.lit("xml"))
-            .when((lines >= 2) & (comma_lines == lines) & first_line.rlike(r"^[^,]+(,[^,]*)+$"), F.lit("csv"))
+            .when((lines >= 6) & (F.size(commas) == 1) & first_line.rlike(r"^[^,]+(,[^,]*)+$"), F.lit("csv"))
             .when(s.rlike(r"(?m)^(def |class |import |from \S+ import |function |const |let |#include)"),
                   F.lit("code"))
             .when(s.rlike(r"(?m)^(---\n)?[A-Za-z_][\w-]*:( .*)?$") & ~s.contains(". "), F.lit("yaml"))
@@ -257,12 +265,16 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     md = main
     for level in range(1, 7):
         md = F.regexp_replace(md, rf"(?is)<h{level}\b[^>]*>(.*?)</h{level}>", "\n\n" + "#" * level + " $1\n\n")
-    md = F.regexp_replace(md, r"(?is)<img\b[^>]*?src=\"([^\"]*)\"[^>]*?alt=\"([^\"]*)\"[^>]*>", "![$2]($1)")
-    md = F.regexp_replace(md, r"(?is)<img\b[^>]*?src=\"([^\"]*)\"[^>]*>", "![]($1)")
+    # Attributes come in any order, in either kind of quotes.
+    source, alt = (rf"""(?=[^>]*?\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'))""" for name in ("src", "alt"))
+    md = F.regexp_replace(md, rf"(?is)<img\b{source}{alt}[^>]*>", "![$3$4]($1$2)")
+    md = F.regexp_replace(md, rf"(?is)<img\b{source}[^>]*>", "![]($1$2)")
     md = F.regexp_replace(md, r"(?is)<li\b[^>]*>", "\n- ")
     md = F.regexp_replace(md, r"(?is)</?(p|div|section|br|ul|ol|table|tr)\b[^>]*>", "\n\n")
     md = _unescape(_strip_tags(md))
-    # Image links: root-relative ones take the page origin, other relative ones the page folder.
+    # Image links: those without a scheme take the page's, root-relative ones its origin, others its folder.
+    md = F.regexp_replace(md, r"\]\(//", F.concat(F.lit("]("), F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*:)", 1),
+                                                  F.lit("//")))
     md = F.regexp_replace(md, r"\]\(/(?!/)", F.concat(F.lit("]("), origin, F.lit("/")))
     md = F.regexp_replace(md, r"\]\((?![A-Za-z][A-Za-z0-9+.-]*:|/|#)", F.concat(F.lit("]("), folder))
     md = F.regexp_replace(F.regexp_replace(md, r"[ \t]+\n", "\n"), r"\n{3,}", "\n\n")

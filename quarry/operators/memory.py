@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ranking import top_per_group
+from quarry.operators.documents import cjk_chars, token_estimate
 from quarry.operators.runs import parse_instant
 
 GROUP = ["user_id", "agent"]
@@ -263,13 +264,7 @@ def consolidate_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0
 
 # ---------------------------------------------------------------- packing into a prompt
 
-GUARANTEED = ("correction", "preference")  # categories packed first, under their own budget
-
-
-def estimate_tokens(c: Column) -> Column:
-    """Offline token estimate: CJK characters count two per token, other characters four."""
-    cjk = F.length(F.regexp_replace(c, r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]", ""))
-    return F.ceil(cjk / F.lit(2.0) + (F.length(c) - cjk) / F.lit(4.0)).cast("bigint")
+GUARANTEED = ("correction",)  # categories packed first, under their own budget
 
 
 def pack_context(facts: DataFrame, max_tokens: int = 2000, guaranteed_tokens: int = 500,
@@ -282,14 +277,14 @@ def pack_context(facts: DataFrame, max_tokens: int = 2000, guaranteed_tokens: in
     what the header and the guaranteed lines leave.
     """
     line = F.concat(F.lit("- ["), F.coalesce("category", F.lit("")), F.lit("] "), F.col("content"))
-    rows = facts.select("user_id", "fact_id", "category", line.alias("line"),
+    rows = facts.where(F.col("content").isNotNull()).select("user_id", "fact_id", "category", line.alias("line"),
                         F.coalesce("confidence", F.lit(0.0)).alias("_conf"),
                         F.when(F.col("category").isin(*GUARANTEED), 0).otherwise(1).alias("tier"))
-    rows = rows.withColumn("tokens", estimate_tokens(F.col("line")) + 1)
+    rows = rows.withColumn("tokens", token_estimate(F.length("line"), cjk_chars(F.col("line"))) + 1)
     ranking = [F.col("_conf").desc(), F.col("fact_id")]
-    # Every line costs at least one token, so no tier can hold more than ``max_tokens`` lines:
+    # Every line costs at least two tokens, so no tier can hold more than half as many lines:
     # a per-group limit (applied before the shuffle) bounds what the running sum sorts.
-    rows = top_per_group(rows, ["user_id", "tier"], ranking, max_tokens, "_pre")
+    rows = top_per_group(rows, ["user_id", "tier"], ranking, max_tokens // 2, "_pre")
     order = Window.partitionBy("user_id", "tier").orderBy(*ranking)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_run", F.sum("tokens").over(upto))

@@ -22,7 +22,7 @@ CORRECTIONS = (
     r"(?i)\bnot what i (asked|meant|said|wanted)\b",
     r"(?i)('s|\b(is|was|are|were|looks?|seems?)) (still )?(wrong|incorrect|mistaken|not right)\b",
     r"(?i)\byou('ve| have)? (forgot(ten)?|ignored|missed|misread|misunderstood|mixed up)\b",
-    r"(?i)\b(correct|fix|redo|revert|undo) (it|that|this|your)\b",
+    r"(?i)\bredo\b|\b(correct|fix|revert|undo) (it|that|this|your)\b",
     r"(?i)^\s*no[,.!]? (i|it|not|that|the|use|you)\b",
     "不对|错了|搞错|弄错|有误|不正确|不是我要的|重做|请重新",
 )
@@ -140,12 +140,15 @@ def classify_tool_results(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shell commands and writes
 
+_SHELL = r"\s*(?:sudo\s+)?(?:/\S*/)?(?:ba|da|k|z)?sh\b"
 # Command rules: (verdict, rule name, pattern); "block" outranks "warn".
 COMMAND_RULES = [
-    ("block", "recursive_root_delete", r"\brm\s+(-[a-zA-Z]*[rf][a-zA-Z]*\s+)+(/|/\*|~|\$HOME)(\s|$)"),
+    ("block", "recursive_root_delete", r"\brm\s+(-\S+\s+)*-[a-zA-Z]*[rR][a-zA-Z]*\s+(-\S+\s+)*"
+     r"(/(bin|boot|dev|etc|home|lib\w*|opt|root|sbin|srv|usr|var)?|~|\$HOME)/?\*?(\s|$)"),
+    ("block", "system_file_write", r">\s*/(bin|boot|etc|lib\w*|sbin|usr)/|>\s*/dev/(sd|hd|nvme|mem)"),
     ("block", "filesystem_format", r"\bmkfs(\.\w+)?\b"),
     ("block", "raw_disk_write", r"\bdd\b.*\bof=/dev/"),
-    ("block", "pipe_to_shell", r"\b(curl|wget)\b[^|]*\|\s*(ba|z|k)?sh\b"),
+    ("block", "pipe_to_shell", rf"^(?:[^'\"|]++|'[^']*'|\"[^\"]*\"|\|(?!{_SHELL}))*+\|{_SHELL}"),
     ("block", "fork_bomb", r":\(\)\s*\{\s*:\|:&\s*\};:"),
     ("block", "world_writable_root", r"\bchmod\s+(-R\s+)?777\s+/(\s|$)"),
     ("warn", "privilege", r"\bsudo\b"),

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry import session
 
+#: Bytes up to which a table is cheaper to deal out than to scan in few tasks.
+SMALL_TABLE = 128 * 2**20
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One platform table as a DataFrame (lazy; columns are pruned by the plan)."""
@@ -17,15 +20,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal the rows of a small table out to the cluster's cores.
 
-    A large table already scans in many splits and is returned unchanged; a table
-    stored as one small file (one row group) would otherwise run all per-row work
-    before the first shuffle in a single task. Filters and column pruning still
-    reach the scan below the repartition.
+    A table stored as one small file would otherwise run all per-row work before the
+    first shuffle in a single task. Tables above ``SMALL_TABLE`` bytes are never moved:
+    they scan in splits of their own. Filters and column pruning still reach the scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    stored = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if stored <= SMALL_TABLE and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
