@@ -7,7 +7,7 @@ first.  Within a bucket every class is compared with one only, the likely origin
 whose signatures agree too little, after correction for chance agreement, are dropped and the rest is
 confirmed on the full sets.  Confirmed links give components.  Classes that share a bucket but still
 lie in different components are then compared with each other, so no link between groups is lost.
-Most of those pairs are ruled out beforehand by how many shingles each class has for itself.
+Only those meet that have a rare shingle in common, or enough frequent ones to link without any.
 
 With 32 bands of 5 minima a pair of similarity 0.8 misses every bucket once in 300,000 times.
 
@@ -35,6 +35,9 @@ LOW_BITS = 2
 #: Estimates at a similarity of 0.8 spread by 0.027; one in 50,000 falls this far below it.
 MARGIN = 0.11
 
+#: A shingle is rare if no more classes have it.
+RARE = 8
+
 _random = np.random.default_rng(20240229)
 _SCALE = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 _SHIFT = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)[:, None]
@@ -176,6 +179,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     )
 
 
+def _pairs_apart(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components that may link, of classes that share a bucket.
+
+    Copies of one origin share its shingles, which are frequent, and differ in rare ones.  Pairs
+    without a common rare shingle must reach the threshold by frequent ones alone, which few
+    classes have enough of.  All others meet at a rare shingle, where at most ``RARE`` classes do;
+    as they share many, the first few of each class in a common order are enough to find them.
+    """
+    spark, percent = members.sparkSession, round(100 * threshold)
+    nodes = members.select("node", "bits", "size", "common", "component").distinct()
+    listed = sets.select("node", "shingles").join(nodes.select("node"), "node").select(
+        "node", F.explode("shingles").alias("shingle"))
+    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    split = write_output(spark, listed.join(shared, "shingle").groupBy("node").agg(
+        F.count_if(F.col("classes") > RARE).alias("frequent"),
+        F.sort_array(F.collect_list(F.when(F.col("classes") <= RARE, F.col("shingle")))).alias("rare")),
+        "near-dedup", "rare-shingles")
+
+    def meet(rows: DataFrame, place: str) -> DataFrame:
+        others = rows.select(F.col(place).alias("other_place"), *_renamed("node", "bits", "size", "common", "component"))
+        return _as_pairs(rows.join(others, (F.col(place) == F.col("other_place"))
+                                   & (F.col("component") < F.col("other_component")) & _may_link(threshold)))
+
+    by_frequent = members.drop("common").join(split.select("node", F.col("frequent").alias("common")), "node").where(
+        100 * F.col("common") >= percent * F.col("size"))
+    needed = F.greatest(F.lit(1), F.ceil(percent * F.col("size") / 100) - F.col("frequent"))
+    first = F.greatest(F.lit(0), F.size("rare") - needed + 1).cast("int")
+    by_rare = nodes.join(split, "node").withColumn("shingle", F.explode(F.slice("rare", F.lit(1), first)))
+    return meet(by_frequent, "bucket").unionAll(meet(by_rare, "shingle")).distinct()
+
+
 def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: doc_id, text_hash, n_shingles, component_id (smallest doc_id), keeper.
 
@@ -217,10 +251,8 @@ def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     labelled = write_output(spark, labelled.where(100 * F.col("common") >= round(100 * threshold) * F.col("size"))
                             .join(apart.select("bucket"), "bucket"), "near-dedup", "apart")
-    others = labelled.select("bucket", *_renamed("node", "bits", "size", "common", "component"))
-    late_pairs = labelled.join(others, (labelled["bucket"] == others["bucket"])
-                               & (F.col("component") < F.col("other_component")) & _may_link(threshold))
-    late_links = write_output(spark, _confirmed(_as_pairs(late_pairs), sets, threshold), "near-dedup", "late-links")
+    late_links = write_output(spark, _confirmed(_pairs_apart(labelled, sets, threshold), sets, threshold),
+                              "near-dedup", "late-links")
     if not late_links.isEmpty():
         groups = components(links.unionAll(late_links))
 
