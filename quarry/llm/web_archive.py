@@ -84,14 +84,18 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record; ``pieces`` are the archive cut at each blank line."""
+    """Headers and block of every record; ``pieces`` are the archive cut at each blank line.
+
+    An archive whose last payload ends in a line break is cut one break early, which leaves a piece of
+    its own after the last record; line breaks before a record's headers are therefore skipped.
+    """
     end, held = _RECORD_END.encode(), bytearray()
     headers: dict[str, str] | None = None
     for piece in pieces:
         held += piece + end
         while True:
             if headers is None:
-                head, blank, rest = held.partition(end)
+                head, blank, rest = held.lstrip(_BREAK.encode()).partition(end)
                 if not blank:
                     break
                 headers, held = _fields(bytes(head)), bytearray(rest)

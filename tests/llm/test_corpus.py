@@ -172,6 +172,17 @@ def test_archives_round_trip(spark):
     assert {r.page_id: r.refers_to for r in found if r.record_type == "revisit"} == {3: 1}
 
 
+@pytest.mark.parametrize("ending", ["\r\n", "\r\n\r\n\r\n"])
+def test_archives_of_pages_that_end_in_line_breaks(spark, ending):
+    html = ["<p>one</p>" + ending, "<p>two</p>" + ending]
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", text) for i, text in enumerate(html)],
+                                  "page_id long, url string, html string").selectExpr("*", "timestamp_seconds(page_id) captured_at")
+    for files in (1, 2):
+        found = web_archive.archive_pages(pages.repartition(files)).collect()
+        assert [(r.page_id, r.payload_digest) for r in found] == [
+            (i, hashlib.sha256(text.encode()).hexdigest()) for i, text in enumerate(html)]
+
+
 def test_loser_tree_merges():
     runs = [[1, 4, 9], [], [2, 2, 8], [0], [3, 5, 6, 7]]
     assert list(web_archive.LoserTree(runs, lambda x: x)) == sorted(sum(runs, []))
