@@ -29,7 +29,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 UNKNOWN = "und"
-#: About how many texts of each language are learned from.
+#: About how many distinct texts of each language are learned from.
 SAMPLE = 1_000
 #: Buckets of letter pairs (a prime).
 FEATURES = 2_039
@@ -106,19 +106,20 @@ def _fit(samples: DataFrame, column: str, classes: list[str]) -> Vote:
 
 
 def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] | None = None, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from columns ``text`` and ``lang``; rows without a language don't count."""
+    """Learn from columns ``text`` and ``lang``; rows without a language don't count, copies count once."""
     spark = labelled.sparkSession
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = dict(rows.groupBy("lang").count().collect())  # one row per language
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "lang", "text", F.xxhash64("text").alias("text_hash"))
+    counts = dict(rows.select("lang", "text_hash").distinct().groupBy("lang").count().collect())  # one row per language
     if not counts:
         return LanguageModel(Vote([]), [])
-    # A row takes part if the hash of its text falls within its language's share.
+    # A text takes part if its hash falls within its language's share.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod("text_hash", F.lit(1_000_000)) / 1_000_000
     describe = F.pandas_udf(lambda texts: texts.map(letter_pairs), "array<double>")
     family = F.create_map(*[F.lit(x) for lang in counts for x in (lang, family_of.get(lang, lang))])
-    samples = write_output(spark, rows.where(place < share[F.col("lang")]).select(
+    samples = write_output(spark, rows.where(place < share[F.col("lang")]).dropDuplicates(["lang", "text_hash"]).select(
         "lang", family[F.col("lang")].alias("family"), describe("text").alias("features")), "language", "samples")
     samples = samples.withColumn("features", array_to_vector("features")).cache()
     groups: dict[str, list[str]] = {}

@@ -197,6 +197,17 @@ def test_classifiers_on_held_out_documents(spark, sf_dir):
     assert right >= 0.9
 
 
+def test_languages_are_learned_from_distinct_texts(spark, monkeypatch):
+    # Made-up words: one German text has 5,000 copies, 40 others have none.
+    rows = [("immer der gleiche satz", "de")] * 5_000 + [(f"wort{'x' * i} und haus", "de") for i in range(40)] + [
+        (f"word{'x' * i} and house", "en") for i in range(40)]
+    learned = []
+    monkeypatch.setattr(language, "_fit", lambda samples, column, classes: learned.append(
+        {r.lang: r["count"] for r in samples.groupBy("lang").count().collect()}))
+    language.train(spark.createDataFrame(rows, "text string, lang string"), sample=50)
+    assert learned[0] == {"de": 41, "en": 40}
+
+
 def test_classifiers_with_nothing_to_learn(odd, spark):
     model = language.train(odd.selectExpr("text", "string(null) lang"))
     assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
