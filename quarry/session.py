@@ -83,9 +83,10 @@ def new_output(spark: SparkSession, job: str, part: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}/{part}"
 
 
-def job_state(spark: SparkSession, job: str, source: str) -> str:
-    """The folder in which a streaming job over one source keeps its results and progress.
+def job_state(spark: SparkSession, job: str, source: str, version: str = "") -> str:
+    """The folder in which a streaming job over one version of a source keeps its results and progress.
 
     It is the same on every call, so a job that is started again resumes where it stopped.
     """
-    return f"{work_root(spark)}/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:24]}"
+    key = source.rstrip("/") + (f"\n{version}" if version else "")
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(key.encode()).hexdigest()[:24]}"

@@ -73,6 +73,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def stream_state(spark: SparkSession, job: str, root: str, name: str) -> str:
+    """The folder in which a streaming job over one table keeps its results and progress.
+
+    A table stored as a folder grows by new files, so its job resumes. One stored as a single file
+    grows by being replaced, which a file stream doesn't notice; each version of it has its own state.
+    """
+    hpath, fs = _hadoop_path(spark, f"{root.rstrip('/')}/{name}.parquet")
+    status = fs.getFileStatus(hpath)
+    version = "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+    return session.job_state(spark, job, root, version)
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One platform table as a file stream, its schema taken from the table and enforced on read.
 

@@ -4,8 +4,8 @@ Each job reads its table as a file stream with the table's schema enforced,
 runs under a checkpoint, and writes to folders under the work root. The
 functions of (spark, root) run the stream to completion over the data present
 (``availableNow``) and return the current result; called again, they process only
-what has been added since. A long-running deployment
-calls the ``start_*`` functions with ``available_now=False`` instead.
+what has been added since, or all of a single-file table that was replaced. A
+long-running deployment calls the ``start_*`` functions with ``available_now=False`` instead.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry import session
 from quarry.functions import json as J
 from quarry.operators import events as ev
-from quarry.sources.tables import read_table_stream
+from quarry.sources.tables import read_table_stream, stream_state
 from quarry.streaming.incremental import latest, run_keyed
 
 BUDGET_TOKENS = 200_000
@@ -25,8 +25,8 @@ DEDUPE_SECONDS = 600
 QUIET_SECONDS = 30
 
 
-def _folders(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    base = session.job_state(spark, job, root)
+def _folders(spark: SparkSession, job: str, root: str, table: str = "run_events") -> tuple[str, str]:
+    base = stream_state(spark, job, root, table)
     return base, f"{base}/_checkpoint"
 
 
@@ -188,7 +188,7 @@ def tool_health(messages: DataFrame, warn_after: int = 3, block_after: int = 5)
 def stream_tool_health(spark: SparkSession, root: str) -> DataFrame:
     """Tool states per thread, kept current as tool results stream in."""
     session.configure(spark)
-    base, checkpoint = _folders(spark, "stream_tool_health", root)
+    base, checkpoint = _folders(spark, "stream_tool_health", root, "thread_messages")
     stream = event_stream(spark, root, "thread_messages").where(F.col("type") == "tool").withColumn(
         "name", F.coalesce(F.col("name"), F.lit("")))
     run_keyed(stream, ["thread_id", "name"], tool_health, base, checkpoint).awaitTermination()

@@ -178,3 +178,14 @@ def test_jobs_resume_where_they_stopped(spark, sf_dir, tmp_path):
     folders = {path.rsplit("/", 2)[1] for path in delivered.inputFiles()}
     assert folders == {"batch_id=0", "batch_id=1"}
     assert len(jobs.stream_tail_events(spark, str(tmp_path)).inputFiles()) == len(delivered.inputFiles())
+
+
+def test_jobs_read_a_replaced_file_anew(spark, sf_dir, tmp_path):
+    events = pq.read_table(f"{sf_dir}/run_events.parquet")
+    for rows in (30, 100):
+        pq.write_table(events.slice(0, rows), f"{tmp_path}/run_events.parquet")
+        delivered = jobs.stream_tail_events(spark, str(tmp_path))
+        clean = event_log_ingest(spark, str(tmp_path))
+    now = spark.read.parquet(f"{tmp_path}/run_events.parquet")
+    assert rows_of(delivered) == rows_of(now.select(*jobs.TAIL_COLUMNS).distinct())
+    assert clean.count() == clean_events(now).count()
