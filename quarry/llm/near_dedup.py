@@ -13,7 +13,7 @@ With 32 bands of 5 minima a pair of similarity 0.8 misses every bucket once in 3
 
 Defined cases: a null text or one without words has no set, is linked with nothing and stays; a text
 with fewer words than a shingle has one shingle; an empty table gives an empty result; rows repeated
-under one doc_id get the same component.
+under one doc_id get the same component; a null doc_id stands for a group only if all of its are null.
 """
 
 from __future__ import annotations
@@ -217,8 +217,9 @@ def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     """
     spark = docs.sparkSession
     signed = write_output(spark, signatures(docs, size), "near-dedup", "signatures")
+    nulls_last = F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"
     classes = signed.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash", "bands", "bits")).alias("c")).select("node", "c.*")
+        F.min(F.struct(*nulls_last, "bands", "bits")).alias("c")).select("node", "c.doc_id", "c.text_hash", "c.bands", "c.bits")
     in_bands = classes.select("node", F.explode("bands").alias("bucket"))
     crowded = in_bands.groupBy("bucket").count().where("count > 1").select("bucket")
     met = write_output(spark, in_bands.join(crowded, "bucket"), "near-dedup", "buckets")
@@ -226,10 +227,12 @@ def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     def shingle_sets(texts: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, size).view(np.int64) for text in texts], dtype=object)
 
-    to_read = classes.select("node", "doc_id", "text_hash", "bits").join(met.select("node").distinct(), "node")
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    to_read = classes.select("node", F.col("doc_id").alias("read_id"), "text_hash", "bits").join(
+        met.select("node").distinct(), "node")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
     sets = write_output(spark, (
-        keyed.join(to_read, ["doc_id", "text_hash"]).dropDuplicates(["node"])
+        keyed.join(to_read, F.col("doc_id").eqNullSafe(F.col("read_id")) & (F.col("hash") == F.col("text_hash")))
+        .dropDuplicates(["node"])
         .select("node", "bits", F.pandas_udf(shingle_sets, "array<long>")("text").alias("shingles"))
     ), "near-dedup", "sets")
     # Shingles that no other class has can't be in any intersection.
@@ -259,11 +262,11 @@ def group_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     rows = signed.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = rows.where(F.col("component").isNotNull()).groupBy("component").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("smallest"))
+        F.min(F.struct(*nulls_last)).alias("smallest"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", "text_hash", "n_shingles",
         F.when(F.col("smallest").isNull(), F.col("doc_id")).otherwise(F.col("smallest.doc_id")).alias("component_id"),
-        (F.col("smallest").isNull() | F.struct("doc_id", "text_hash").eqNullSafe(F.col("smallest"))).alias("keeper"))
+        (F.col("smallest").isNull() | F.struct(*nulls_last).eqNullSafe(F.col("smallest"))).alias("keeper"))
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:

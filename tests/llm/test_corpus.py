@@ -76,6 +76,13 @@ def test_near_copies_of_odd_rows(odd):
     assert near_dedup.group_near_copies(odd.limit(0)).count() == 0
 
 
+def test_near_copies_of_a_text_without_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, text), (4, text), (2, text + " end"), (9, "something else")], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id, r.keeper) for r in near_dedup.group_near_copies(docs).collect()}
+    assert found == {(None, 2, False), (4, 2, False), (2, 2, True), (9, 9, True)}
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51)], "a long, b long")
     found = {r.node: r.component for r in near_dedup.components(edges).collect()}
