@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, exact_dedup, language, near_dedup, packing, personal_data, quality_rules, sharding, token_counts, web_archive
+from quarry.llm import (collocations, decontamination, exact_dedup, language, near_dedup, packing, personal_data,
+                        quality_rules, sharding, shingle_join, token_counts, web_archive)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,6 +59,16 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def shingle_links(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing most of their five-word shingles."""
+    return shingle_join.link_documents(_table(spark, root, "documents"), size=5, threshold=0.8)
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
 def _held_out() -> Column:
     """A fixed quarter of the documents that no classifier learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
