@@ -108,6 +108,10 @@ def _reaches(shared: Column, size: Column, other: Column, percent: int) -> Colum
     return 100 * shared >= percent * (size + other - shared)
 
 
+def _other(*columns: str) -> list[Column]:
+    return [F.col(c).alias(f"other_{c}") for c in columns]
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of rows that reach the similarity over all columns."""
     left = rows.select(F.col("row").alias("a"), F.col("shingles").alias("a_set"))
@@ -137,21 +141,33 @@ def _pairs_with_leaders(matrix: DataFrame) -> DataFrame:
 
 def _pairs_apart(matrix: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of rows in different components that may still reach the similarity."""
-    # Two partners have one of these shingles in common, if both leave out no more than the other may lack.
+    # Two partners have one of these shingles in common, as neither may lack more of the other's.
     needed = F.expr(f"size - ({percent} * size + 99) div 100 + 1 - own")
     rarest = top_per_group(matrix, ["row"], [F.asc("holders"), F.asc("shingle")], 2**31 - 1, "place").where(F.col("place") <= needed)
-    placed = rarest.join(small_side(groups.withColumnRenamed("node", "row")), "row", "left").select(
-        "shingle", "row", "size", F.coalesce("component", "row").alias("component"), (F.col("size") - F.col("own") - F.col("place")).alias("rest"))
-    placed = write_output(matrix.sparkSession, placed, "shingle-join", "rarest")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-    placed = placed.join(mixed, "shingle")
-    other = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("row", "size", "component", "rest")])
-    met = placed.join(other, "shingle").where(
-        (F.col("component") < F.col("other_component"))
-        & _reaches(F.least("size", "other_size"), F.col("size"), F.col("other_size"), percent))
-    shared = met.groupBy(F.col("row").alias("a"), F.col("other_row").alias("b"), "size", "other_size").agg(
-        (F.count(F.lit(1)) + F.least(F.min("rest"), F.min("other_rest"))).alias("at_most"))
-    return shared.where(_reaches(F.col("at_most"), F.col("size"), F.col("other_size"), percent)).select("a", "b")
+    rows = rarest.groupBy("row", "size", "own").agg(F.expr(
+        "transform(array_sort(collect_list(struct(place, shingle))), s -> s.shingle)").alias("rarest"))
+    placed = write_output(matrix.sparkSession, rows.join(small_side(groups.withColumnRenamed("node", "row")), "row", "left").select(
+        F.explode("rarest").alias("shingle"), "row", "size", F.coalesce("component", "row").alias("component"), "rarest",
+        (F.col("size") - F.col("own") - F.size("rarest")).alias("rest")), "shingle-join", "rarest")
+
+    # Members of one component never meet: pairs of components do first, the smaller one's rows come to the other's.
+    members = placed.groupBy("shingle", "component").agg(
+        F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max(F.size("rarest") + F.col("rest")).alias("most"))
+    apart = members.join(members.select("shingle", *_other("component", "members", "least", "most")), "shingle").where(
+        (F.struct("members", "component") < F.struct("other_members", "other_component"))
+        & _reaches(F.least("most", "other_most"), F.col("least"), F.col("other_least"), percent)
+    ).select("shingle", "component", "other_component")
+    # A pair counts once, at the first shingle common to both.  After the last one that these lists share,
+    # no more than what is left of either row can be common.
+    common = F.array_intersect("rarest", "other_rarest")
+    left = [F.size(listed) - F.array_position(listed, F.element_at(common, -1)) + rest
+            for listed, rest in ((F.col("rarest"), F.col("rest")), (F.col("other_rarest"), F.col("other_rest")))]
+    sizes = F.col("size"), F.col("other_size"), percent
+    met = placed.join(apart, ["shingle", "component"]).join(
+        placed.select("shingle", *_other("row", "size", "component", "rarest", "rest")), ["shingle", "other_component"]).where(
+        _reaches(F.least(F.size("rarest") + F.col("rest"), F.size("other_rarest") + F.col("other_rest")), *sizes)
+        & (F.element_at(common, 1) == F.col("shingle")) & _reaches(F.size(common) + F.least(*left), *sizes))
+    return met.select(F.col("row").alias("a"), F.col("other_row").alias("b"))
 
 
 def link_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
