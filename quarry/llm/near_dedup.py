@@ -19,6 +19,7 @@ under one doc_id get the same component; a null doc_id stands for a group only i
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,8 @@ _SHIFT = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)[:, None]
 _PLACES = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 256
+#: Texts are hashed in parts of about this many bytes, each up to the end of a word.
+_PART = re.compile(rb"(?s).{1,262144}[^\x20\x09-\x0D]*")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, as many as the longest text so far needs."""
+    """Powers of the hash base and of its inverse, as many as the longest part of a text so far needs."""
 
     up = down = np.ones(1, np.uint64)
 
@@ -67,17 +70,22 @@ class _Powers:
             cls.down = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, inverse, np.uint64)])
 
 
-def shingles(text: str, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's shingles of ``size`` lower-cased words."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+def _word_hashes(part: bytes) -> np.ndarray:
+    data = np.frombuffer(part, np.uint8)
     in_word = np.r_[False, (data != 32) & ((data < 9) | (data > 13)), False]
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
     _Powers.reach(len(data) + 1)
     sums = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * _Powers.up[:len(data)], dtype=np.uint64)]
-    words = _mixed((sums[ends] - sums[starts]) * _Powers.down[starts])
+    return _mixed((sums[ends] - sums[starts]) * _Powers.down[starts])
+
+
+def shingles(text: str, size: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the text's shingles of ``size`` lower-cased words."""
+    parts = [_word_hashes(part[0]) for part in _PART.finditer(text.encode("utf-8", "surrogatepass").lower())]
+    words = np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    if not len(words):
+        return words
     width = min(size, len(words))
     sets = sum(words[i:len(words) - width + 1 + i] * _PLACES[i] for i in range(width))
     return np.unique(_mixed(sets + np.uint64(width)))

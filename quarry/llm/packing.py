@@ -29,8 +29,8 @@ from quarry.sources.tables import write_output
 TASK_ITEMS, FAN_IN = 20_000, 8
 #: A bin is done when no more than this share of it is empty.
 SLACK = 0.002
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_500_000
+#: Bytes of words and ids that a Python worker remembers between texts.
+REMEMBERED_BYTES = 96 * 2**20
 
 
 class WordEncoder:
@@ -45,16 +45,20 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._ids: dict[str, bytes] = {}
+        self._bytes = 0
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._ids.clear()
+        if self._bytes > REMEMBERED_BYTES:
+            self._ids, self._bytes = {}, 0
         new = list(set().union(*words).difference(self._ids))
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
             encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, encoded, strict=True))
+            ids = [np.array(e.ids, "<u4").tobytes() for e in encoded]
+            self._ids.update(zip(part, ids, strict=True))
+            # Both objects and their place in the dictionary take about 200 bytes beside their contents.
+            self._bytes += sum(map(len, part)) + sum(map(len, ids)) + 200 * len(part)
         look_up = self._ids.__getitem__
         return (b"".join(map(look_up, row)) for row in words)
 
@@ -71,8 +75,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, en
 
     def pieces(texts: pd.Series) -> pd.Series:
         encoder, rows = _encoder(tokenizer.value), []
-        for i in range(0, len(texts), 1000):
-            for ids in encoder.encode([text or "" for text in texts.iloc[i:i + 1000]]):
+        for i in range(0, len(texts), 500):
+            for ids in encoder.encode([text or "" for text in texts.iloc[i:i + 500]]):
                 ids += end
                 cuts = range(0, len(ids), 4 * length)
                 rows.append([{"piece": n, "start": at // 4, "length": len(part := ids[at:at + 4 * length]) // 4,
