@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,3 +60,22 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def quantiles_within(df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated between neighbours; groups without a value have no row.
+
+    Values are range-partitioned and numbered, and the few at the places asked for are picked, so no task
+    holds all values of a group.
+    """
+    present = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_qw_value"))
+    placed = number_within(present, keys, [F.col("_qw_value")], "_qw_place")
+    sizes = placed.groupBy(*[F.col(k).alias(f"_qw_k{i}") for i, k in enumerate(keys)]).agg(F.max("_qw_place").alias("_qw_size"))
+    same = [F.col(k).eqNullSafe(F.col(f"_qw_k{i}")) for i, k in enumerate(keys)]
+    joined = placed.join(sizes, reduce(Column.__and__, same, F.lit(True)))
+    found = []
+    for fraction, name in zip(fractions, names, strict=True):
+        at = fraction * (F.col("_qw_size") - 1) + 1
+        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_qw_place") - at))
+        found.append(F.sum(F.when(weight > 0, weight * F.col("_qw_value"))).alias(name))
+    return joined.groupBy(*keys).agg(*found)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import pricing
-from quarry.functions.ranking import number_within
+from quarry.functions.ranking import number_within, quantiles_within
+from quarry.operators.feedback import kept_feedback
 
 ACTIVE = ("pending", "running")
 FAILED = ("error", "timeout")
@@ -329,6 +330,24 @@ def status_by_model_pivot(runs: DataFrame) -> DataFrame:
     return agg
 
 
+def model_scorecard(runs: DataFrame, feedback: DataFrame, prices: DataFrame) -> DataFrame:
+    """Success rate, speed, ratings and cost per successful run of each model, over its finished runs."""
+    name = F.lower(F.trim("model_name"))
+    finished = runs.where(F.col("status").isin("success", "error", "timeout")).withColumn(
+        "model", F.when(name != "", name).otherwise(F.lit("unknown")))
+    seconds = F.greatest(F.lit(0), F.unix_micros("updated_at") - F.unix_micros("created_at")) / 1_000_000
+    succeeded = F.col("status") == "success"
+    medians = quantiles_within(finished.where(succeeded).select("model", seconds.alias("seconds")), ["model"], "seconds", [0.5], ["median_seconds"])
+    ratings = kept_feedback(feedback).join(finished.select("thread_id", "run_id", "model"), ["thread_id", "run_id"]).groupBy("model").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg((F.col("rating") == 1).cast("int")).alias("positive_share"))
+    costs = run_costs(finished, prices, keep=["model"]).groupBy("model").agg(F.sum("cost").alias("cost"))
+    totals = finished.groupBy("model").agg(F.count(F.lit(1)).alias("runs"), F.count_if(succeeded).alias("successes"))
+    return totals.join(medians, "model", "left").join(ratings, "model", "left").join(costs, "model", "left").select(
+        "model", "runs", "successes", (F.col("successes") / F.col("runs")).alias("success_rate"), "median_seconds",
+        F.coalesce("ratings", F.lit(0)).alias("ratings"), "positive_share", "cost",
+        F.try_divide("cost", "successes").alias("cost_per_success"))
+
+
 def run_token_distribution(runs: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width histogram bins and box-plot statistics of total tokens per status."""
     values = runs.where(F.col("total_tokens").isNotNull()).select(

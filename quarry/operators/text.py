@@ -1,6 +1,7 @@
 """Small text and record helpers used around the message and document jobs.
 
 * ``neutralize_markup``: escape the angle brackets of control tags a model could be tricked by.
+* ``defuse_markup``: the same up to unclosed tags and with plain markers made harmless, for stored messages.
 * ``normalize_timestamps``: bring legacy epoch numbers, epoch strings and naive values to UTC.
 * ``edit_documents``: read a line range, or replace the first or every literal match.
 * ``assemble_messages``: rebuild streamed message text from its chunks.
@@ -14,6 +15,7 @@ All are built-in expressions; the ones that fold a short ordered list per key us
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +44,27 @@ def neutralize_markup(text: Column, tags: Sequence[str], wrap: bool = False) ->
     return F.when(wrapped, F.concat(F.lit(opening), inner, F.lit(closing))).otherwise(inner)
 
 
+def defuse_markup(text: Column, tags: Sequence[str]) -> Column:
+    """Escape every angle bracket of the listed tags, closed or not, and rewrite markers of user input.
+
+    A tag ends at the next ``>`` or with the text.  Other markup stays, and a second pass changes nothing.
+    """
+    opening = rf"<\s*/?\s*(?:{'|'.join(re.escape(tag) for tag in tags)})\b"
+    pieces = F.split(text, ">", -1)  # at most one tag begins in each piece that matters: it goes on to the end
+
+    def escaped(piece: Column, i: Column) -> Column:
+        before = F.regexp_extract(piece, rf"(?isU)^(.*?){opening}", 1)
+        tag = F.replace(F.substring(piece, F.length(before) + 1, F.length(piece)), F.lit("<"), F.lit("&lt;"))
+        is_last = i == F.size(pieces) - 1
+        return F.when(piece.rlike(rf"(?iU){opening}"), F.concat(before, tag, F.when(is_last, "").otherwise("&gt;"))).otherwise(
+            F.concat(piece, F.when(is_last, "").otherwise(">")))
+
+    out = F.array_join(F.transform(pieces, escaped), "")
+    for marker in ("BEGIN USER INPUT", "END USER INPUT"):
+        out = F.replace(out, F.lit(f"--- {marker} ---"), F.lit(f"[{marker}]"))
+    return out
+
+
 def normalize_timestamp(c: Column) -> Column:
     """A UTC timestamp from an epoch number (seconds, or milliseconds when above 1e11), a ten-digit
     epoch string or an ISO text without zone (read as UTC); other text passes through as null."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry import session
 from quarry.operators import evals as ev
 from quarry.operators import profile as prof
+from quarry.operators.statements import run_statements
 from quarry.sources.tables import path_exists, read_table, write_output
 
 
@@ -112,6 +114,24 @@ def tabular_analysis_session(spark: SparkSession, root: str) -> DataFrame:
         "patents", F.col("patents").cast("bigint"))
 
 
+REPORT_STATEMENTS = [
+    "SELECT r.thread_id, t.status, count(*) AS runs, sum(r.total_tokens) AS tokens FROM runs r JOIN threads t"
+    " ON r.thread_id = t.thread_id GROUP BY r.thread_id, t.status ORDER BY r.thread_id",
+    "SELECT price FROM runs",
+]
+
+
+def sql_report_export(spark: SparkSession, root: str, statements: Sequence[str] = REPORT_STATEMENTS) -> DataFrame:
+    """A user's own SQL over runs and threads, exported as CSV, JSON and Markdown; returns the Markdown lines.
+
+    The statements run in a session of their own, so their views and settings don't reach the caller's.
+    """
+    own = session.configure(spark.newSession())
+    folder = session.new_output(spark, "sql_report_export", "results")
+    found = run_statements(own, {name: read_table(own, root, name) for name in ("runs", "threads")}, statements, folder)
+    return write_output(spark, found, "sql_report_export", "lines")
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL of what some jobs return, over views named like the tables; used by the tests.
 

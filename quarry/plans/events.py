@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import session
-from quarry.operators import chains, events as ev, failures, feedback as fb, threads as th
+from quarry.operators import chains, events as ev, failures, feedback as fb, histories, threads as th
+from quarry.sources.run_files import read_run_files
 from quarry.sources.tables import read_table, write_output
 
 SERVICE_USER = "9f3e2c7a-41d8-4b6e-a0c5-hotsvc000001"
@@ -38,6 +39,19 @@ def latest_message_page(spark: SparkSession, root: str) -> DataFrame:
     return ev.latest_message_page(_t(spark, root, "run_events"), _t(spark, root, "runs"), 50)
 
 
+def history_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of 50 visible messages of every thread, backwards and forwards, with its cursor."""
+    return histories.history_pages(ev.visible_history(_t(spark, root, "run_events"), _t(spark, root, "runs")), 50)
+
+
+def import_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Import an event log kept as JSON Lines files into one event table; broken lines are written beside it."""
+    session.configure(spark)
+    events, broken = read_run_files(spark, folder)
+    write_output(spark, broken, "import_run_files", "broken")
+    return write_output(spark, events, "import_run_files", "events")
+
+
 def thread_history_export(spark: SparkSession, root: str) -> DataFrame:
     """One ordered JSON record per thread of its enriched visible history, written to an export folder."""
     records = ev.history_records(_t(spark, root, "run_events"), _t(spark, root, "runs"), _t(spark, root, "feedback"))
@@ -181,6 +195,18 @@ SELECT thread_id, CAST(row_number() OVER (PARTITION BY thread_id ORDER BY seq) A
 FROM r WHERE back <= 50
 """
 
+HISTORY_PAGES_SQL = f"""
+WITH v AS ({VISIBLE_HISTORY_SQL}),
+r AS (SELECT thread_id, seq, d.direction, count(*) OVER w AS total,
+             row_number() OVER (PARTITION BY thread_id, d.direction ORDER BY CASE d.direction WHEN 'before' THEN -seq ELSE seq END) - 1 AS place
+      FROM v, (VALUES ('before'), ('after')) d(direction) WINDOW w AS (PARTITION BY thread_id, d.direction)),
+p AS (SELECT thread_id, direction, place // 50 + 1 AS page, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS messages,
+             any_value(total) AS total FROM r GROUP BY ALL)
+SELECT thread_id, direction, page, first_seq, last_seq, messages,
+       CASE WHEN page * 50 < total THEN CASE direction WHEN 'before' THEN first_seq ELSE last_seq END END AS next_cursor
+FROM p
+"""
+
 RECONCILE_RUN_STATUS_SQL = """
 WITH ends AS (SELECT DISTINCT ON (thread_id, seq) run_id, seq, event_type, created_at FROM run_events
               WHERE event_type IN ('run.end', 'run.error')),

@@ -213,6 +213,16 @@ SELECT application_num, enterprise_name FROM (
 """
 
 
+#: Technology branches: name, keywords in titles, prefixes of class codes, applicants.
+BRANCHES = [("湿法纺丝", ["纶"], ["D01"], []), ("预氧化", ["恒"], ["C0"], []), ("树脂浸渍", ["新"], ["B2"], [])]
+
+
+def tag_technology(spark: SparkSession, root: str) -> DataFrame:
+    """Patents per technology branch and how well the rules agree with analysts' tags; the tags are written."""
+    tags = write_output(spark, land.tag_technology(_patents(spark, root), BRANCHES), "tag_technology", "applications")
+    return land.tagging_report(tags, read_table(spark, root, "patent_details"), [name for name, *_ in BRANCHES])
+
+
 def topic_evolution(spark: SparkSession, root: str) -> DataFrame:
     """LDA topics of patent titles per development stage, linked to the previous stage's topics."""
     from quarry.operators import topics
@@ -347,3 +357,21 @@ SELECT enterprise_name, scope, top3_subclasses[1] AS main_subclass, top3_subclas
             ELSE 'bottom' END AS level
 FROM g
 """
+
+TAG_TECHNOLOGY_SQL = """
+WITH b(branch, word, prefix) AS (VALUES ('湿法纺丝', '纶', 'D01'), ('预氧化', '恒', 'C0'), ('树脂浸渍', '新', 'B2')),
+hit AS (SELECT DISTINCT b.branch, application_num FROM patents, b
+        WHERE contains(coalesce(title, ''), word)
+           OR len(list_filter(string_split(ipc_codes, ';'), lambda c: starts_with(trim(c), prefix))) > 0),
+given AS (SELECT DISTINCT application_num, trim(t) AS tag FROM (SELECT application_num, unnest(techniques) AS t FROM patent_details)
+          WHERE trim(t) <> '' AND application_num IN (SELECT application_num FROM patents)),
+n AS (SELECT branch, (SELECT count(*) FROM hit WHERE hit.branch = b.branch) AS patents,
+             (SELECT count(*) FROM hit WHERE hit.branch = b.branch AND application_num IN (SELECT application_num FROM given)) AS labelled,
+             (SELECT count(*) FROM given WHERE tag = branch) AS truly,
+             (SELECT count(*) FROM hit JOIN given USING (application_num) WHERE hit.branch = b.branch AND tag = b.branch) AS both_ways
+      FROM b)
+SELECT branch, patents, CASE WHEN labelled > 0 THEN both_ways / labelled END AS precision,
+       CASE WHEN truly > 0 THEN both_ways / truly END AS recall,
+       coalesce(both_ways >= 0.85 * labelled AND both_ways >= 0.85 * truly AND labelled > 0 AND truly > 0, false) AS accepted
+FROM n
+"""

@@ -56,6 +56,11 @@ def user_run_stats(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "model_prices"))
 
 
+def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Models compared by success, speed, ratings and cost."""
+    return ops.model_scorecard(_runs(spark, root), read_table(spark, root, "feedback"), read_table(spark, root, "model_prices"))
+
+
 def thread_usage(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of each thread's finished runs, by model."""
     return ops.thread_usage(_runs(spark, root), include_active=False)

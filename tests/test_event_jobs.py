@@ -11,6 +11,7 @@ from quarry.plans import runs as run_jobs
 CASES = [
     (jobs.visible_history, jobs.VISIBLE_HISTORY_SQL),
     (jobs.latest_message_page, jobs.LATEST_MESSAGE_PAGE_SQL),
+    (jobs.history_pages, jobs.HISTORY_PAGES_SQL),
     (jobs.reconcile_run_status, jobs.RECONCILE_RUN_STATUS_SQL),
     (jobs.follow_up_chains, jobs.FOLLOW_UP_CHAINS_SQL),
     (jobs.token_budget_flags, jobs.TOKEN_BUDGET_FLAGS_SQL),

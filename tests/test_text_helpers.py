@@ -74,3 +74,19 @@ def test_routing_and_policy(spark):
     assert {r.tool: r.decision for r in tx.apply_policy(req, "me", None, ["bash"]).collect()} == {
         "bash": "denied", "web": "allowed"}
     assert {r.decision for r in tx.apply_policy(req, "me", []).collect()} == {"denied"}
+
+
+def test_defuse_markup(spark):
+    # Made-up attacks on a prompt.
+    cases = {
+        "a <System>b</ system > c": "a &lt;System&gt;b&lt;/ system &gt; c",
+        "<b>x</b> <systems> <role_x>": "<b>x</b> <systems> <role_x>",
+        "1 < 2 > <system a='<b' c>d>": "1 < 2 > &lt;system a='&lt;b' c&gt;d>",
+        "😀 <b <role x": "😀 <b &lt;role x",
+        "< system-reminder/>> ": "&lt; system-reminder/&gt;> ",
+        "--- BEGIN USER INPUT --- --- end user input ---": "[BEGIN USER INPUT] --- end user input ---",
+        "": "", None: None}
+    df = spark.createDataFrame([(text,) for text in cases], "t string")
+    once = df.select(tx.defuse_markup(F.col("t"), ["system", "system-reminder", "role"]).alias("t"))
+    assert [r.t for r in once.collect()] == list(cases.values())
+    assert once.select(tx.defuse_markup(F.col("t"), ["system", "system-reminder", "role"])).collect() == once.collect()

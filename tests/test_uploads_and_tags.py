@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from conftest import duck, duck_rows, rows_of
 from quarry.operators import landscape as land
 from quarry.operators import profile as prof
+from quarry.plans import patents as jobs
 from quarry.sources.uploads import read_csv_tables, table_name
 
 
@@ -42,3 +46,18 @@ def test_tag_technology(spark):
     labels = spark.createDataFrame([("A1", True), ("A2", False), ("A3", True)], "application_num string, relevant boolean")
     q = land.tagging_quality(land.tag_technology(patents, taxonomy), labels, "carbon_fiber").collect()[0]
     assert (q.precision, q.recall, q.meets_bar) == (1.0, 0.5, False)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_tagging_report_matches_sql(spark, sf_dir, odd_dir, which):
+    root = sf_dir if which == "sf" else odd_dir
+    got = jobs.tag_technology(spark, root)
+    assert rows_of(got) == duck_rows(duck(root, "patents", "patent_details"), jobs.TAG_TECHNOLOGY_SQL, got.columns)
+
+
+def test_tagging_report_of_a_small_sample(spark):
+    tags = spark.createDataFrame([("1", ["a"]), ("2", ["a", "b"]), ("3", []), ("4", ["a"])], "application_num string, tags array<string>")
+    details = spark.createDataFrame([("1", [" a ", "x"]), ("1", ["a"]), ("2", ["b"]), ("3", ["a", ""]), ("4", ["  "]), ("9", ["a"])],
+                                    "application_num string, techniques array<string>")
+    found = {r.branch: tuple(r)[1:] for r in land.tagging_report(tags, details, ["a", "b", "c"]).collect()}
+    assert found == {"a": (3, 0.5, 0.5, False), "b": (1, 1.0, 1.0, True), "c": (0, None, None, False)}
