@@ -99,7 +99,7 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     size = min(FILTER_BITS, max(64, 1 << (16 * keys.count()).bit_length()))
     place = F.col("key").bitwiseAND(F.lit(size - 1))
     rows = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toPandas()
+        F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toPandas()
     bitmap = np.zeros(size // 64, np.uint64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return bitmap
@@ -114,6 +114,8 @@ def _count_exactly(texts: DataFrame, longest: int, filters: Sequence[np.ndarray]
             for lang, part in frame.groupby("lang"):
                 words, codes = _words(part["text"])
                 for length, places, keys in _phrases(codes, longest, known.value):
+                    if not len(keys):
+                        continue
                     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
                     # Equal hashes are taken for equal words only within these texts, where a clash can be ruled out.
                     starts = places[first].tolist()

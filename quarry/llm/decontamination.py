@@ -50,6 +50,33 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _found_by_broadcast(listed: DataFrame, table: DataFrame, windows: Column) -> DataFrame:
+    """A row for each document (start 0, size) and each of its windows that the table holds (start, length, items)."""
+    return (
+        listed.select("doc_id", "text_hash", "words", windows.alias("windows"))
+        # The outer form, though no array is empty: for the plain one Spark adds a filter on the array's size,
+        # moves it below and so splits the text again for every window.
+        .select("doc_id", "text_hash", "words", F.explode_outer("windows").alias("at"))
+        .select("doc_id", "text_hash", "words", "at.*")
+        .join(F.broadcast(table), "hash", "left")
+        .where((F.col("start") == 0) | (F.expr("slice(words, start, length)") == F.col("window")))
+        .select("doc_id", "text_hash", "start", "length", "items",
+                F.when(F.col("start") == 0, F.size("words")).alias("size"))
+    )
+
+
+def _found_by_shuffle(listed: DataFrame, table: DataFrame, windows: Column) -> DataFrame:
+    """The same for a table too large to broadcast: each window travels with its own words only."""
+    at = listed.select("doc_id", "text_hash", "words", windows.alias("windows")).select(
+        "doc_id", "text_hash", "words", F.explode_outer("windows").alias("at")).select(
+        "doc_id", "text_hash", "at.*", F.expr("slice(words, at.start, at.length)").alias("own"))
+    hits = at.where("start > 0").join(table, "hash").where("own = window").select(
+        "doc_id", "text_hash", "start", "length", "items", F.lit(None).cast("int").alias("size"))
+    return hits.unionByName(listed.select(
+        "doc_id", "text_hash", F.lit(0).alias("start"), F.lit(0).alias("length"),
+        F.lit(None).cast(table.schema["items"].dataType).alias("items"), F.size("words").alias("size")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, n_words, spans of hit words, the items found, and the text's hash.
 
@@ -57,22 +84,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """
     table = benchmark_windows(benchmark, window).cache()
     lengths = [r[0] for r in table.select(F.size("window").alias("length")).distinct().collect()]  # at most ``window``
-    if table.count() <= BROADCAST_WINDOWS:
-        table = F.broadcast(table)
+    listed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words().alias("words"))
+    find = _found_by_broadcast if table.count() <= BROADCAST_WINDOWS else _found_by_shuffle
     # A first element without a hash stands for the document itself, so one pass keeps documents without hits.
     itself = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit(None).cast("long").alias("hash")))
-    found = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words().alias("words"))
-        .select("doc_id", "text_hash", "words", F.concat(itself, *[_windows(n) for n in lengths]).alias("windows"))
-        # The outer form, though no array is empty: for the plain one Spark adds a filter on the array's size,
-        # moves it below and so splits the text again for every window.
-        .select("doc_id", "text_hash", "words", F.explode_outer("windows").alias("at"))
-        .select("doc_id", "text_hash", "words", "at.*")
-        .join(table, "hash", "left")
-        .where((F.col("start") == 0) | (F.expr("slice(words, start, length)") == F.col("window")))
-        .select("doc_id", "text_hash", "start", "length", "items",
-                F.when(F.col("start") == 0, F.size("words")).alias("size"))
-    )
+    found = find(listed, table, F.concat(itself, *[_windows(n) for n in lengths]))
     return (
         found.groupBy("doc_id", "text_hash").agg(
             F.max("size").cast("long").alias("n_words"), F.count("size").alias("copies"),

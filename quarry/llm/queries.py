@@ -11,6 +11,10 @@ from quarry.llm import (collocations, decontamination, exact_dedup, language, ne
                         quality_rules, sharding, shingle_join, token_counts, web_archive)
 
 
+#: Time of capture of pages that don't state any.
+CAPTURED_AT = "2026-01-01 00:00:00"
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
@@ -90,10 +94,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_histories(spark: SparkSession, root: str) -> DataFrame:
-    """Pages stored as web archives, and what reading them back gives, ordered by URL and time.
+    """Pages stored as web archives, and what reading them back gives, ordered by URL and page id.
 
-    The pages carry no time of capture; their ids, taken as seconds, stand in for its order.
+    The pages carry no time of capture, so all of them state the same one.
     """
-    pages = _table(spark, root, "pages").select("page_id", "url", "html", F.timestamp_seconds("page_id").alias("captured_at"))
+    pages = _table(spark, root, "pages").select("page_id", "url", "html", F.lit(CAPTURED_AT).cast("timestamp").alias("captured_at"))
     return web_archive.archive_pages(pages).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")

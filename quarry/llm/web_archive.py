@@ -25,6 +25,8 @@ from quarry.sources.tables import write_output
 
 #: Payloads of fewer bytes are stored again instead of referring to an equal one.
 REVISIT_BYTES = 100
+#: Captures that one task merges, more or less; their number sets the number of ranges.
+RANGE_CAPTURES = 200_000
 _BREAK = "\r\n"
 _RECORD_END = _BREAK * 2
 
@@ -179,7 +181,8 @@ class LoserTree:
 def capture_index(captures: DataFrame) -> DataFrame:
     """Captures in global order of URL key, time and page id, so each URL's history is in one place.
 
-    Ranges are cut by all three, so the history of one very frequent URL spans several tasks.
+    Ranges are cut by all three, so the history of one very frequent URL spans several tasks, and their
+    number grows with the captures, so a task's memory doesn't.
     """
     spark = captures.sparkSession
     order = ["url_key", "captured_at", "page_id"]
@@ -204,7 +207,7 @@ def capture_index(captures: DataFrame) -> DataFrame:
         while rows := [row for _, row in zip(range(5_000), merged, strict=False)]:
             yield _frame(rows, schema)
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_CAPTURES))
     return runs.select(*names).repartitionByRange(tasks, *order).mapInPandas(merge, schema).drop("run")
 
 

@@ -104,6 +104,17 @@ def test_benchmark_passages(spark):
     assert decontamination.report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_passages_of_a_large_benchmark(spark, sf_dir, monkeypatch):
+    docs, benchmark = (queries._table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    hit = benchmark.where("length(text) > 200").first().text
+    long = spark.createDataFrame([(-1, " ".join(f"w{i % 1009}" for i in range(1_000_000)) + " " + hit)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").unionByName(long)
+    wanted = sorted(map(tuple, decontamination.report(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    found = sorted(map(tuple, decontamination.report(docs, benchmark).collect()))
+    assert found == wanted and found[0][0] == -1 and found[0][1] > 1_000_000 and found[0][5]
+
+
 def test_personal_data_plain_and_disguised(spark):
     # Made-up identifiers.
     cases = {
@@ -190,6 +201,13 @@ def test_archives_of_pages_that_end_in_line_breaks(spark, ending):
             (i, hashlib.sha256(text.encode()).hexdigest()) for i, text in enumerate(html)]
 
 
+def test_archives_of_pages_with_large_ids(spark, tmp_path):
+    ids = [2**63 - 1, 10**13, 0, 2**62]
+    pages = spark.createDataFrame([(i, "http://a.org/", f"page {i}") for i in ids], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert [r.page_id for r in queries.capture_histories(spark, str(tmp_path)).collect()] == sorted(ids)
+
+
 def test_loser_tree_merges():
     runs = [[1, 4, 9], [], [2, 2, 8], [0], [3, 5, 6, 7]]
     assert list(web_archive.LoserTree(runs, lambda x: x)) == sorted(sum(runs, []))
