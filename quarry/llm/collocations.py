@@ -16,6 +16,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.joins import small_side
 from quarry.functions.ranking import top_per_group
+from quarry.llm.batches import in_small_batches
 from quarry.sources.tables import write_output
 
 #: Parts of the corpus that are mined on their own.
@@ -38,7 +40,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _GAP = b"\xff"  # occurs in no UTF-8 text
 _TO_GAPS = bytes.maketrans(BREAKS, _GAP * len(BREAKS))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 100_000
+#: Hashes in one row on their way to Spark, and those that a task holds to count them together (32 MB).
+_CHUNK, _HELD = 100_000, 4_000_000
 
 
 def _words(texts: pd.Series) -> tuple[list[bytes], np.ndarray]:
@@ -65,21 +68,33 @@ def _phrases(codes: np.ndarray, longest: int, filters: Sequence[np.ndarray]) ->
         yield length, places, keys[places]
 
 
+def _packed_counts(held: dict[tuple[str, int, int], list[np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Counts of the held hashes, many to a row; nothing is held afterwards."""
+    while held:
+        (lang, shard, length), found = held.popitem()
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        for i in range(0, len(keys), _CHUNK):
+            yield pd.DataFrame({"lang": [lang], "shard": [shard], "length": [length],
+                                "keys": [keys[i:i + _CHUNK]], "counts": [counts[i:i + _CHUNK]]})
+
+
 def _count_in_shards(texts: DataFrame, lengths: range, filters: Sequence[np.ndarray]) -> DataFrame:
     """Occurrences of every phrase of the given lengths: lang, shard, length, key (its hash) and n."""
     known = texts.sparkSession.sparkContext.broadcast(list(filters))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = defaultdict(list), 0
         for frame in frames:
             for (lang, shard), part in frame.groupby(["lang", "shard"]):
                 _, codes = _words(part["text"])
                 for length, _, found in _phrases(codes, lengths[-1], known.value):
-                    if length not in lengths:
-                        continue
-                    keys, counts = np.unique(found.view(np.int64), return_counts=True)
-                    for i in range(0, len(keys), _CHUNK):
-                        yield pd.DataFrame({"lang": [lang], "shard": [shard], "length": [length],
-                                            "keys": [keys[i:i + _CHUNK]], "counts": [counts[i:i + _CHUNK]]})
+                    if length in lengths:
+                        held[lang, shard, length].append(found.view(np.int64))
+                        size += len(found)
+            if size > _HELD:
+                yield from _packed_counts(held)
+                size = 0
+        yield from _packed_counts(held)
 
     packed = texts.mapInPandas(count, "lang string, shard int, length int, keys array<long>, counts array<long>")
     return packed.select("lang", "shard", "length", F.explode(F.arrays_zip("keys", "counts")).alias("p")).groupBy(
@@ -105,23 +120,36 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _named_counts(held: dict[tuple[str, int], Counter[int]], names: dict[tuple[str, int], dict[int, str]]) -> Iterator[pd.DataFrame]:
+    """Counts of the held phrases by their words; nothing is held afterwards."""
+    while held:
+        (lang, length), counts = held.popitem()
+        named = names.pop((lang, length))
+        if counts:
+            yield pd.DataFrame({"lang": lang, "length": length, "n": list(counts.values()), "phrase": [named[key] for key in counts]})
+
+
 def _count_exactly(texts: DataFrame, longest: int, filters: Sequence[np.ndarray]) -> DataFrame:
     """lang, phrase, length and n of all phrases that pass the filters."""
     known = texts.sparkSession.sparkContext.broadcast(list(filters))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Equal hashes are taken for equal words only among the phrases held here, where a clash can be ruled out.
+        names: dict[tuple[str, int], dict[int, str]] = defaultdict(dict)
+        held: dict[tuple[str, int], Counter[int]] = defaultdict(Counter)
         for frame in frames:
             for lang, part in frame.groupby("lang"):
                 words, codes = _words(part["text"])
-                for length, places, keys in _phrases(codes, longest, known.value):
-                    if not len(keys):
-                        continue
-                    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-                    # Equal hashes are taken for equal words only within these texts, where a clash can be ruled out.
-                    starts = places[first].tolist()
-                    yield pd.DataFrame({
-                        "lang": lang, "length": length, "n": np.bincount(which, minlength=len(first)),
-                        "phrase": [b" ".join(words[i:i + length]).decode("utf-8", "surrogatepass") for i in starts]})
+                for length, places, found in _phrases(codes, longest, known.value):
+                    keys, first, counts = np.unique(found, return_index=True, return_counts=True)
+                    known_names = names[lang, length]
+                    for key, start in zip(keys.tolist(), places[first].tolist(), strict=True):
+                        if key not in known_names:
+                            known_names[key] = b" ".join(words[start:start + length]).decode("utf-8", "surrogatepass")
+                    held[lang, length].update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
+            if sum(map(len, held.values())) > _HELD // 10:
+                yield from _named_counts(held, names)
+        yield from _named_counts(held, names)
 
     counted = texts.mapInPandas(count, "lang string, length int, n long, phrase string")
     return counted.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
@@ -131,7 +159,7 @@ def count_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards:
     """All phrases of up to ``longest`` words with at least ``support`` occurrences in their language, and the
     number of words of each language."""
     spark = docs.sparkSession
-    texts = docs.where(F.col("text").isNotNull()).select(
+    texts = in_small_batches(docs).where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     words = write_output(spark, _count_in_shards(texts, range(1, 2), []), "collocations", "words")
     sizes = words.groupBy("lang", "shard").agg(F.sum("n").alias("words"))

@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import in_small_batches
 from quarry.sources.tables import write_output
 
 #: Language families by code; a language not named here is a family of its own.
@@ -109,7 +110,7 @@ def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] | None = Non
     """Learn from columns ``text`` and ``lang``; rows without a language don't count, copies count once."""
     spark = labelled.sparkSession
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+    rows = in_small_batches(labelled).where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         "lang", "text", F.xxhash64("text").alias("text_hash"))
     counts = dict(rows.select("lang", "text_hash").distinct().groupBy("lang").count().collect())  # one row per language
     if not counts:
@@ -131,7 +132,7 @@ def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] | None = Non
 
 
 def _predictions(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = shared.value.predict(texts.tolist())

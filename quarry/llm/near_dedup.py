@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import in_small_batches
 from quarry.sources.tables import write_output
 
 BANDS, ROWS = 32, 5
@@ -119,7 +120,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         return pd.DataFrame([_signature(text, size) for text in texts], columns=["n_shingles", "node", "bands", "bits"])
 
     udf = F.pandas_udf(sign, "n_shingles long, node binary, bands array<long>, bits array<long>")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), udf("text").alias("s")).select(
+    return in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), udf("text").alias("s")).select(
         "doc_id", "text_hash", "s.*")
 
 

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import in_small_batches
 from quarry.sources.tables import write_output
 
 #: Pieces packed together in one task, and how many tasks' open bins meet in the next round.
@@ -84,7 +85,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, en
         return pd.Series(rows, dtype=object)
 
     cut = F.pandas_udf(pieces, "array<struct<piece int, start long, length long, ids_crc32 long>>")
-    return docs.select("doc_id", F.explode_outer(cut("text")).alias("p")).select("doc_id", "p.*")
+    return in_small_batches(docs).select("doc_id", F.explode_outer(cut("text")).alias("p")).select("doc_id", "p.*")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import in_small_batches
+
 #: Words in the phrases that lead to runs: half of the shortest run.
 PHRASE = 6
 SHORTEST_RUN = 2 * PHRASE
@@ -206,7 +208,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([_repetition(text) for text in texts], columns=["runs", "collapsed"])
 
     udf = F.pandas_udf(find, "runs array<struct<start long, length long, period long>>, collapsed string")
-    return docs.select("doc_id", udf("text").alias("found")).select("doc_id", "found.*")
+    return in_small_batches(docs).select("doc_id", udf("text").alias("found")).select("doc_id", "found.*")
 
 
 def summarize_runs(found: DataFrame) -> DataFrame:

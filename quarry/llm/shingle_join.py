@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.joins import small_side
 from quarry.functions.ranking import top_per_group
+from quarry.llm.batches import in_small_batches
 from quarry.llm.near_dedup import components
 from quarry.sources.tables import write_output
 
@@ -74,7 +75,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_shingles", "node", "key", "first"]).astype({"key": "Int64"})
 
     udf = F.pandas_udf(describe, "n_shingles long, node binary, key long, first array<long>")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), udf("text").alias("d")).select(
+    return in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), udf("text").alias("d")).select(
         "doc_id", "text_hash", "d.*")
 
 
