@@ -6,6 +6,9 @@ Everything is built-in expressions and window functions partitioned by thread.
 
 from __future__ import annotations
 
+import errno
+import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,44 +101,66 @@ def feedback_signals(dialogue: DataFrame, last: int = 6, corrections: Sequence[s
 
 # ---------------------------------------------------------------- tool results
 
-# Result classes tried in order: (error type, pattern, recoverable, next action).
-RESULT_CLASSES = [
-    ("auth", r"(?i)\b(401|403)\b|unauthori[sz]ed|forbidden|invalid api key|authentication", False, "check_credentials"),
-    ("rate_limit", r"(?i)\b429\b|rate limit|too many requests|quota", True, "retry_later"),
-    ("transient", r"(?i)\b(500|502|503|504)\b|timed? ?out|temporar|unavailable|bad gateway|connection (reset|refused)",
-     True, "retry"),
-    ("config", r"(?i)not configured|missing (config|setting|environment)|no such option|invalid configuration",
-     False, "fix_configuration"),
-    ("permission", r"(?i)permission denied|access denied|not permitted|read-only file system", False,
-     "change_target"),
-    ("no_results", r"(?i)no results|nothing found|0 results|empty result", True, "refine_query"),
-    ("not_found", r"(?i)\b404\b|not found|no such file|does not exist", True, "check_path"),
-    ("internal", r"(?i)traceback|exception|error:|\bpanic\b|segmentation fault", False, "inspect_error"),
-]
+# What each kind of failure means for the caller: whether trying again can help, and what to do next.
+NEXT_STEPS = {
+    "credentials": (False, "check_credentials"), "permission": (False, "change_target"), "not_found": (True, "check_path"),
+    "rate_limit": (True, "retry_later"), "unavailable": (True, "retry"), "bad_request": (True, "correct_arguments"),
+    "storage": (False, "free_space"), "no_results": (True, "refine_query"), "program": (True, "fix_code"), "unknown": (False, "inspect_error"),
+}
+# HTTP status codes with a meaning of their own; other 4xx codes blame the request, other 5xx codes the server.
+HTTP_STATUS = {401: "credentials", 407: "credentials", 403: "permission", 404: "not_found", 410: "not_found",
+               408: "unavailable", 429: "rate_limit"}
+# Operating-system errors; tools report them in the system's own words.
+SYSTEM_ERRORS = {
+    "permission": [errno.EACCES, errno.EPERM, errno.EROFS], "not_found": [errno.ENOENT, errno.ENOTDIR],
+    "unavailable": [errno.ECONNRESET, errno.ECONNREFUSED, errno.ETIMEDOUT, errno.EHOSTUNREACH, errno.ENETUNREACH, errno.EPIPE],
+    "storage": [errno.ENOSPC, errno.EDQUOT, errno.EFBIG],
+}
+
+
+def _http_status(content: Column, parsed: Column) -> Column:
+    """The HTTP error code that a result states in a JSON field, a page title or after a word such as "error"."""
+    fields = [J.get(parsed, path, "int") for path in ("$.error.code", "$.error.status", "$.status_code", "$.status", "$.code")]
+    title = F.regexp_extract(content, r"(?i)<title>\s*([45][0-9]{2})\b", 1)
+    named = F.regexp_extract(content, r"(?i)\b(?:error|failed|http(?:/[0-9.]+)?|status(?: code)?)\W{0,3}([45][0-9]{2})\b", 1)
+    code = F.coalesce(*[F.when(f.between(400, 599), f) for f in fields], F.expr("cast(null as int)"))
+    return F.coalesce(code, F.nullif(title, F.lit("")).cast("int"), F.nullif(named, F.lit("")).cast("int"))
+
+
+def _failure_kind(content: Column, parsed: Column) -> Column:
+    """Status codes decide before texts, and the system's own words before general ones."""
+    code, kind = _http_status(content, parsed), F.when(F.lit(False), "")
+    for status, name in HTTP_STATUS.items():
+        kind = kind.when(code == status, name)
+    kind = kind.when(code < 500, "bad_request").when(code >= 500, "unavailable")
+    for name, numbers in SYSTEM_ERRORS.items():
+        kind = kind.when(content.rlike("(?i)" + "|".join(re.escape(os.strerror(n)) for n in numbers)), name)
+    return (kind.when(content.rlike(r"(?im)^\s*no (results|matches)\b"), "no_results")
+            .when(content.rlike(r"(?m)^[\w.]+(Error|Exception)\b"), "program")
+            .when(content.rlike(r"(?i)\bnot found\b"), "not_found")
+            .when(content.rlike(r"(?i)\btime(d )?out\b"), "unavailable").otherwise("unknown"))
 
 
 def classify_tool_results(messages: DataFrame) -> DataFrame:
-    """Status, error type, recoverability and next action of every tool result (first class wins)."""
+    """Status, error type, recoverability and next action of every tool result.
+
+    A result failed if its status says so, or if its content is a JSON object with an error or an HTTP error page.
+    """
     results = messages.where(F.col("type") == "tool")
     content = F.coalesce(F.col("content"), F.lit(""))
     parsed = J.parse(content)
-    json_error = J.is_object(parsed) & (J.get(parsed, "$.error").isNotNull()
-                                         | (J.get(parsed, "$.status") == "error"))
-    html_error = content.rlike(r"(?is)<title>\s*[45][0-9]{2}\b")
-    failed = (F.coalesce(F.col("status"), F.lit("")) != "success") | json_error | html_error
-    etype, recover, action = None, None, None
-    for name, pattern, rec, act in RESULT_CLASSES:
-        cond = content.rlike(pattern)
-        etype = F.when(cond, F.lit(name)) if etype is None else etype.when(cond, F.lit(name))
-        recover = F.when(cond, F.lit(rec)) if recover is None else recover.when(cond, F.lit(rec))
-        action = F.when(cond, F.lit(act)) if action is None else action.when(cond, F.lit(act))
-    partial = content.rlike(r"(?i)\b(partial|truncated|showing first)\b")
-    return results.select(
+    says_so = J.is_object(parsed) & (J.get(parsed, "$.error").isNotNull() | (J.get(parsed, "$.status") == "error"))
+    failed = ((F.coalesce("status", F.lit("")) != "success") | F.coalesce(says_so, F.lit(False))
+              | content.rlike(r"(?i)<title>\s*[45][0-9]{2}\b"))
+    kinds = results.select("thread_id", "pos", "name", content.rlike(r"(?i)\b(partial|truncated|showing first)\b").alias("partial"),
+                           F.when(failed, _failure_kind(content, parsed)).alias("error_type"))
+    steps = F.create_map(*[x for kind, (again, step) in NEXT_STEPS.items()
+                           for x in (F.lit(kind), F.struct(F.lit(again).alias("again"), F.lit(step).alias("step")))])
+    step = steps[F.col("error_type")]
+    return kinds.select(
         "thread_id", "pos", "name",
-        F.when(failed, "error").when(partial, "partial").otherwise("success").alias("result_status"),
-        F.when(failed, etype.otherwise(F.lit("unknown"))).alias("error_type"),
-        F.when(failed, recover.otherwise(F.lit(False))).alias("recoverable"),
-        F.when(failed, action.otherwise(F.lit("inspect_error"))).otherwise(F.lit("continue")).alias("next_action"))
+        F.when(F.col("error_type").isNotNull(), "error").when(F.col("partial"), "partial").otherwise("success").alias("result_status"),
+        "error_type", step["again"].alias("recoverable"), F.coalesce(step["step"], F.lit("continue")).alias("next_action"))
 
 
 # ---------------------------------------------------------------- shell commands and writes

@@ -94,3 +94,19 @@ def test_classify_and_dialogue(spark):
     assert [r.pos for r in dialogue.orderBy("pos").collect()] == [0, 1, 6, 7]
     signal = tr.feedback_signals(dialogue).collect()[0]
     assert signal.correction and not signal.praise
+
+
+def test_kinds_of_failures(spark):
+    # Made-up tool outputs.
+    cases = {
+        "Error: 401 Unauthorized": "credentials", '{"error": {"code": 503, "message": "file not found"}}': "unavailable",
+        "<html><title>502 Bad Gateway</title>": "unavailable", "HTTP/1.1 403 Forbidden": "permission", "status code: 422": "bad_request",
+        "cat: /a/404: Permission denied": "permission", "open x: No such file or directory": "not_found", "read 500 rows, then Connection reset by peer": "unavailable",
+        "write: No space left on device": "storage", 'Traceback (most recent call last):\n  File "a.py"\nValueError: not found': "program",
+        "No results found.": "no_results", "something odd": "unknown"}
+    df = spark.createDataFrame([_m(i, "tool", text, status="error") for i, text in enumerate(cases)] + [
+        _m(90, "tool", "found 404 rows", status="success"), _m(91, "tool", '{"error": "x"}', status="success")], SCHEMA)
+    found = {r.pos: r for r in tr.classify_tool_results(df).collect()}
+    assert [found[i].error_type for i in range(len(cases))] == list(cases.values())
+    assert (found[90].result_status, found[90].error_type, found[90].next_action) == ("success", None, "continue")
+    assert found[91].result_status == "error"
