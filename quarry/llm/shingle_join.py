@@ -147,28 +147,29 @@ def _pairs_apart(matrix: DataFrame, groups: DataFrame, percent: int) -> DataFram
     rarest = top_per_group(matrix, ["row"], [F.asc("holders"), F.asc("shingle")], 2**31 - 1, "place").where(F.col("place") <= needed)
     rows = rarest.groupBy("row", "size", "own").agg(F.expr(
         "transform(array_sort(collect_list(struct(place, shingle))), s -> s.shingle)").alias("rarest"))
-    placed = write_output(matrix.sparkSession, rows.join(small_side(groups.withColumnRenamed("node", "row")), "row", "left").select(
-        F.explode("rarest").alias("shingle"), "row", "size", F.coalesce("component", "row").alias("component"), "rarest",
-        (F.col("size") - F.col("own") - F.size("rarest")).alias("rest")), "shingle-join", "rarest")
+    rows = write_output(matrix.sparkSession, rows.join(small_side(groups.withColumnRenamed("node", "row")), "row", "left").select(
+        "row", "size", F.coalesce("component", "row").alias("component"), (F.col("size") - F.col("own")).alias("most"), "rarest"),
+        "shingle-join", "rarest")
+    placed = rows.select("row", "size", "component", "most", F.explode("rarest").alias("shingle"))
 
     # Members of one component never meet: pairs of components do first, the smaller one's rows come to the other's.
     members = placed.groupBy("shingle", "component").agg(
-        F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max(F.size("rarest") + F.col("rest")).alias("most"))
+        F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max("most").alias("most"))
     apart = members.join(members.select("shingle", *_other("component", "members", "least", "most")), "shingle").where(
         (F.struct("members", "component") < F.struct("other_members", "other_component"))
         & _reaches(F.least("most", "other_most"), F.col("least"), F.col("other_least"), percent)
     ).select("shingle", "component", "other_component")
-    # A pair counts once, at the first shingle common to both.  After the last one that these lists share,
-    # no more than what is left of either row can be common.
-    common = F.array_intersect("rarest", "other_rarest")
-    left = [F.size(listed) - F.array_position(listed, F.element_at(common, -1)) + rest
-            for listed, rest in ((F.col("rarest"), F.col("rest")), (F.col("other_rarest"), F.col("other_rest")))]
-    sizes = F.col("size"), F.col("other_size"), percent
     met = placed.join(apart, ["shingle", "component"]).join(
-        placed.select("shingle", *_other("row", "size", "component", "rarest", "rest")), ["shingle", "other_component"]).where(
-        _reaches(F.least(F.size("rarest") + F.col("rest"), F.size("other_rarest") + F.col("other_rest")), *sizes)
-        & (F.element_at(common, 1) == F.col("shingle")) & _reaches(F.size(common) + F.least(*left), *sizes))
-    return met.select(F.col("row").alias("a"), F.col("other_row").alias("b"))
+        placed.select("shingle", *_other("row", "size", "component", "most")), ["shingle", "other_component"]).where(
+        _reaches(F.least("most", "other_most"), F.col("size"), F.col("other_size"), percent)).select("row", "other_row").distinct()
+
+    # After the last shingle that both lists share, no more than what is left of either row can be common.
+    both = met.join(rows, "row").join(rows.select(*_other("row", "size", "most", "rarest")), "other_row")
+    common = F.array_intersect("rarest", "other_rarest")
+    left = [most - F.array_position(listed, F.element_at(common, -1))
+            for listed, most in ((F.col("rarest"), F.col("most")), (F.col("other_rarest"), F.col("other_most")))]
+    return both.where(_reaches(F.size(common) + F.least(*left), F.col("size"), F.col("other_size"), percent)).select(
+        F.col("row").alias("a"), F.col("other_row").alias("b"))
 
 
 def link_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
