@@ -165,16 +165,24 @@ def screen_urls(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- redaction
 
+_SECRET_NAME = r"(?:secret|token|password|passwd|api[_-]?key|private[_-]?key|access[_-]?key)"
+# A quote as it stands in JSON, or in JSON that is itself a string inside JSON.
+_QUOTE = r"\\*[\"']?"
 # (pattern, replacement) pairs applied in order; each names what it masks.
 REDACTIONS = [
-    (r"(/home/|/Users/)[^/\s]+", "$1<user>"),                                          # home directories
-    (r"(?i)\b([a-z][a-z0-9+.-]*://)[^/\s:@]+:[^/\s@]+@", "$1<redacted>@"),             # URL credentials
-    (r"(?i)([?&](?:token|key|api_key|apikey|secret|password|passwd|sig|signature|access_token)=)[^&#\s]+",
-     "$1<redacted>"),                                                                  # secret query values
-    (r"(?i)(--(?:token|password|passwd|secret|api-key|apikey)[= ])\S+", "$1<redacted>"),  # command-line flags
-    (r"(?i)\b([A-Z0-9_]*(?:SECRET|TOKEN|PASSWORD|PASSWD|API_KEY|APIKEY|PRIVATE_KEY)[A-Z0-9_]*[\"']?\s*[=:]\s*)"
-     r"(\"(?:[^\"\\]++|\\.)*+\"|'[^']*'|\S+)", "$1<redacted>"),                                     # secret assignments
+    (r"(/home/|/Users/)[^/\s\"']+", "$1<user>"),                                       # home directories
+    (r"(?i)\b([a-z]:\\+Users\\+)(?:[^\\/:*?\"<>|\r\n]{1,64}(?=\\)|[^\\/:*?\"'<>|\s]+)", "$1<user>"),  # on Windows
+    (r"(?i)\b([a-z][a-z0-9+.-]*://)[^/\s:@\"'<>]*:[^/\s\"'<>]+@", "$1<redacted>@"),    # URL credentials
+    (rf"(?i)([?&](?:key|sig|signature|[\w.-]*{_SECRET_NAME}[\w.-]*)=)[^&#\s\"'<>\\]+", "$1<redacted>"),  # secret query values
+    (rf"(?im)^(\s*(?:set-)?cookie\s*:\s*)[^\s=;]+=[^\r\n]*", "$1<redacted>"),           # cookie headers
+    (rf"(?i)\b((?:set-)?cookie{_QUOTE}\s*[:=]\s*{_QUOTE})[^\s=;\"']+=[^\r\n\"'\\]*", "$1<redacted>"),  # and quoted ones
+    (r"(?i)\b(authorization\s*:\s*digest\s)[^\r\n]+", "$1<redacted>"),                 # authorization headers
+    (rf"(?i)\b(authorization{_QUOTE}\s*[:=]\s*{_QUOTE}(?:(?:basic|bearer|negotiate|token|apikey)\s+)?)[^\s\"'\\]+",
+     "$1<redacted>"),
     (r"(?i)\b(Bearer\s+)[A-Za-z0-9._~+/=-]{8,}", "$1<redacted>"),                       # bearer tokens
+    (rf"(?i)(--{_SECRET_NAME}[= ])(?!<redacted>)\S+", "$1<redacted>"),                  # command-line flags
+    (rf"(?i)\b(\w*{_SECRET_NAME}\w*{_QUOTE}\s*+[=:]\s*+)(?!<redacted>)"
+     r"((?<level>\\+)\".*?(?<!\\)\k<level>\"|\"(?:[^\"\\]++|\\.)*+\"|'[^']*'|\S+)", "$1<redacted>"),  # secret assignments
     (r"\b(sk-[A-Za-z0-9_-]{16,}|AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|"
      r"AIza[0-9A-Za-z_-]{35})\b", "<redacted>"),                                       # well-known API key shapes
 ]

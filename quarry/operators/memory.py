@@ -144,9 +144,10 @@ def merge_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0.7, ma
 
     A proposal naming an existing fact revises it when its ``base_revision`` is
     the fact's current revision (the revision then grows by one) and is a
-    conflict otherwise. New proposals must reach ``threshold`` confidence, not be
-    about uploads and not repeat a fact of the group (existing or earlier
-    proposal wins). Lifetimes are capped at 1,800 days; each group keeps its
+    conflict otherwise. Additions and revisions must have a text, reach ``threshold``
+    confidence, not be about uploads and not repeat another fact of the group (the
+    existing fact wins, then revisions, then the earlier proposal). Lifetimes are
+    capped at 1,800 days, and a proposal without one leaves it open; each group keeps its
     ``max_facts`` most confident facts. Returns (new fact table, decision log).
     """
     now = F.lit(parse_instant(as_of)).cast("timestamp")
@@ -159,20 +160,25 @@ def merge_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0.7, ma
     same_owner = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
     targeted = adds.where(F.col("fact_id").isNotNull()).join(
         current, [F.col("fact_id") == F.col("_fact"), *same_owner], "left").drop("_fact", *[f"_{c}" for c in GROUP])
-    revise_ok = targeted.where(F.col("_rev").isNotNull() & (F.col("base_revision") == F.col("_rev")))
+    text = normalized(F.col("content"))
+    sound = F.coalesce((text != "") & (confidence() >= threshold) & ~F.col("content").rlike(UPLOAD_PATTERN), F.lit(False))
+    at_current = F.coalesce(F.col("base_revision") == F.col("_rev"), F.lit(False))
+    existing = facts.select(*GROUP, text.alias("_norm"), F.col("fact_id").alias("_other"))
+    same_group = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in GROUP]
+    sound_revisions = targeted.where(at_current & sound).withColumn("_norm", text).alias("r").join(
+        existing.alias("o"), [*same_group, F.col("r._norm") == F.col("o._norm"), F.col("r.fact_id") != F.col("o._other")],
+        "left_anti")
     # One revision per fact and cycle: the earliest proposal at the current revision wins.
-    revise = top_per_group(revise_ok, ["fact_id"], [F.col("proposed_at").asc(), F.col("update_id").asc()], 1, "_w")
+    earliest = [F.col("proposed_at").asc(), F.col("update_id").asc()]
+    revise = top_per_group(top_per_group(sound_revisions, ["fact_id"], earliest, 1, "_w"), [*GROUP, "_norm"], earliest, 1, "_w2")
     fresh = adds.where(F.col("fact_id").isNull()).unionByName(targeted.where(F.col("_rev").isNull()).drop("_rev"))
-    valid = fresh.where(~(F.col("content").isNull() | (normalized(F.col("content")) == ""))
-                        & (confidence() >= threshold) & ~F.col("content").rlike(UPLOAD_PATTERN))
-    valid = valid.withColumn("_norm", normalized(F.col("content")))
-    existing_norm = facts.select(*GROUP, normalized(F.col("content")).alias("_norm")).distinct()
+    valid = fresh.where(sound).withColumn("_norm", text)
+    existing_norm = existing.drop("_other").unionByName(revise.select(*GROUP, "_norm")).distinct()
     e = existing_norm.alias("e")
     v = valid.alias("v")
     new_text = v.join(e, F.col("v.user_id").eqNullSafe(F.col("e.user_id")) & F.col("v.agent").eqNullSafe(
         F.col("e.agent")) & (F.col("v._norm") == F.col("e._norm")), "left_anti")
-    first_copy = top_per_group(new_text, [*GROUP, "_norm"], [F.col("proposed_at").asc(), F.col("update_id").asc()],
-                               1, "_c")
+    first_copy = top_per_group(new_text, [*GROUP, "_norm"], earliest, 1, "_c")
     capped_life = F.when(F.col("expected_valid_days") > 0,
                          F.least(F.col("expected_valid_days"), F.lit(MAX_NEW_LIFETIME_DAYS)))
     added = first_copy.select(
@@ -181,23 +187,23 @@ def merge_facts(facts: DataFrame, updates: DataFrame, threshold: float = 0.7, ma
         F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("source_error"),
         capped_life.cast("bigint").alias("expected_valid_days"), F.lit(1).alias("revision"))
     rev = revise.select("fact_id", F.col("content").alias("_c"), F.col("category").alias("_cat"),
-                        F.col("confidence").alias("_conf"), F.col("expected_valid_days").alias("_evd"))
+                        confidence().alias("_conf"), capped_life.alias("_evd"))
     updated = facts.join(rev, "fact_id", "left").select(
         "fact_id", *GROUP,
         F.coalesce("_c", "content").alias("content"), F.coalesce("_cat", "category").alias("category"),
         F.coalesce(F.col("_conf").cast("double"), F.col("confidence")).alias("confidence"),
         F.when(F.col("_c").isNotNull(), now).otherwise(F.col("created_at")).alias("created_at"),
         "source", "source_error",
-        F.when(F.col("_c").isNotNull(), F.least(F.col("_evd"), F.lit(MAX_NEW_LIFETIME_DAYS)))
-        .otherwise(F.col("expected_valid_days")).cast("bigint").alias("expected_valid_days"),
+        F.when(F.col("_c").isNotNull(), F.col("_evd")).otherwise(F.col("expected_valid_days")).cast("bigint").alias("expected_valid_days"),
         (F.col("revision") + F.when(F.col("_c").isNotNull(), 1).otherwise(0)).alias("revision"))
     merged = updated.unionByName(added.select(*updated.columns))
     kept = top_per_group(merged, GROUP, [confidence().desc(), F.col("created_at").desc_nulls_last(),
                                          F.col("fact_id").asc()], max_facts, "_keep").drop("_keep")
+    # What was proposed for another revision, or came second, is a conflict.
+    outdated = targeted.where(F.col("_rev").isNotNull() & ~at_current).select("update_id").union(sound_revisions.select("update_id"))
     log = adds.join(revise.select("update_id", F.lit("revised").alias("_rv")), "update_id", "left") \
         .join(first_copy.select("update_id", F.lit("added").alias("_ad")), "update_id", "left") \
-        .join(targeted.where(F.col("_rev").isNotNull()).select("update_id", F.lit(True).alias("_t")), "update_id",
-              "left") \
+        .join(outdated.select("update_id", F.lit(True).alias("_t")), "update_id", "left") \
         .select("update_id", *GROUP, "fact_id",
                 F.coalesce("_rv", "_ad", F.when(F.col("_t"), F.lit("conflict")), F.lit("rejected")).alias("decision"))
     return kept, log

@@ -165,49 +165,75 @@ def classify_tool_results(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shell commands and writes
 
-_SHELL = r"\s*(?:sudo\s+)?(?:/\S*/)?(?:ba|da|k|z)?sh\b"
+_SH = r"(?:ba|da|k|z)?sh\b"
+_SHELL = rf"\s*(?:sudo\s+)?(?:/\S*/)?{_SH}"
+_ARGS = r"(?:[^;&|\n]*\s)?"  # any arguments of the same command
+_SYSTEM = r"/+(?:bin|boot|etc|lib\w*|sbin|usr)/"
+_ROOTS = (r"(?:/+(?:(?:bin|boot|dev|etc|home|lib\w*|opt|root|sbin|srv|usr|var)/*)?|(?:~|\$HOME|\$\{HOME\})/*)\*?"
+          r"(?=[\s;&|)]|$)")
+_RECURSIVE = rf"\brm\s(?={_ARGS}(?:-[a-zA-Z]*[rR]|--recursive))"
+_WRITES_TO = rf"(?:>\|?\s*|\btee\s+{_ARGS})"
 # Command rules: (verdict, rule name, pattern); "block" outranks "warn".
 COMMAND_RULES = [
-    ("block", "recursive_root_delete", r"\brm\s+(-\S+\s+)*-[a-zA-Z]*[rR][a-zA-Z]*\s+(-\S+\s+)*"
-     r"(/(bin|boot|dev|etc|home|lib\w*|opt|root|sbin|srv|usr|var)?|~|\$HOME)/?\*?(\s|$)"),
-    ("block", "system_file_write", r">\s*/(bin|boot|etc|lib\w*|sbin|usr)/|>\s*/dev/(sd|hd|nvme|mem)"),
+    ("block", "recursive_root_delete", _RECURSIVE + _ARGS + _ROOTS),
+    ("block", "recursive_root_delete", rf"\bfind\s+(?:-[HLP]\s+)*{_ROOTS}[^;&|\n]*\s-(?:delete|exec\s+rm)\b"),
+    ("block", "system_file_write", rf"{_WRITES_TO}{_SYSTEM}|>\s*/dev/(?:sd|hd|nvme|mem)"),
+    ("block", "startup_file_write", _WRITES_TO + r"(?:\S*[/~])?\."
+     r"(?:bashrc|bash_profile|bash_login|profile|zshrc|zshenv|zprofile|ssh/authorized_keys)\b"),
+    ("block", "secret_read", r"/etc/(?:g?shadow|sudoers)\b|/proc/(?:self|[0-9]+)/environ\b"),
+    ("block", "network_shell", rf"/dev/(?:tcp|udp)/|\b(?:nc|ncat|netcat)\s{_ARGS}-\w*[ce]\s+\S*{_SH}"),
     ("block", "filesystem_format", r"\bmkfs(\.\w+)?\b"),
     ("block", "raw_disk_write", r"\bdd\b.*\bof=/dev/"),
     ("block", "pipe_to_shell", rf"^(?:[^'\"|]++|'[^']*'|\"[^\"]*\"|\|(?!{_SHELL}))*+\|{_SHELL}"),
-    ("block", "fork_bomb", r":\(\)\s*\{\s*:\|:&\s*\};:"),
-    ("block", "world_writable_root", r"\bchmod\s+(-R\s+)?777\s+/(\s|$)"),
-    ("warn", "privilege", r"\bsudo\b"),
-    ("warn", "recursive_delete", r"\brm\s+-[a-zA-Z]*r"),
-    ("warn", "network_fetch", r"\b(curl|wget)\b"),
-    ("warn", "package_install", r"\b(pip|npm|apt(-get)?|yum|brew)\s+install\b"),
+    ("block", "output_as_command", r"(?:^|[;&|\n]|\beval\s)\s*[\"']?(?:\$\(|`)\s*(?:curl|wget|base64|python3?|perl|"
+     rf"{_SH})|(?:\b{_SH}|\bsource|(?:^|\s)\.)\s+<\(\s*(?:curl|wget)\b"),
+    ("block", "library_override", r"\bLD_(?:PRELOAD|LIBRARY_PATH)="),
+    ("block", "fork_bomb", r"([\w:.]+)\s*\(\)\s*\{\s*\1\s*\|\s*\1\s*&\s*\}|"
+     r"\bwhile\s+(?:true|:)\s*;\s*do\s[^;\n]*&\s*done\b"),
+    ("block", "world_writable_root", r"\bchmod\s+(?:-R|--recursive)\s+0?777\s+/(\s|$)"),
+    ("warn", "world_writable", r"\bchmod\s+(?:-\S+\s+)*0?777\b"),
+    ("warn", "privilege", r"\b(?:sudo|doas)\b|(?:^|[;&|\n])\s*su\s"),
+    ("warn", "private_key", r"\.ssh/id_\w+(?![\w.]*\.pub\b)"),
+    ("warn", "recursive_delete", _RECURSIVE),
+    ("warn", "search_path", r"\bPATH="),
+    ("warn", "package_install", r"\b(pip3?|npm|apt(-get)?|yum|brew)\s+install\b"),
     ("warn", "force_push", r"\bgit\s+push\b.*--force"),
 ]
 # Parts of a command between unquoted separators (; && || | and newlines).
 COMMAND_PART = r"(?:[^;&|\n'\"]|'[^']*'|\"[^\"]*\")+"
+# What a shell is told to run as its argument, and single words in quotes.
+SHELL_ARGUMENT = rf"(?s)\b{_SH}\s+(?:-\w+\s+)*-\w*c\s+([\"'])(.*?)\1"
+QUOTED_WORD = r"([\"'])([^\s\"';&|<>]*)\1"
 
 
-def _verdict(text: Column) -> Column:
-    rank = F.lit(0)
-    for verdict, _, pattern in COMMAND_RULES:
-        rank = F.greatest(rank, F.when(text.rlike(pattern), F.lit(2 if verdict == "block" else 1)).otherwise(0))
-    return rank
+def _broken_rule(texts: Column, verdict: str, rule: str, pattern: str) -> Column:
+    """The rule's name and verdict if any of the texts matches its pattern, else null."""
+    return F.when(F.exists(texts, lambda text: text.rlike(pattern)), F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule")))
 
 
 def audit_commands(messages: DataFrame, max_chars: int = 10_000) -> DataFrame:
-    """Verdict of every logged shell command: the worst of the whole command and each unquoted part."""
+    """Verdict of every logged shell command: the worst of the whole command, each unquoted part and each text
+    that it hands to another shell.
+
+    Quotes around a single word change nothing for a shell, so the rules read such words without them. Empty
+    commands, those with a NUL and those longer than ``max_chars`` are blocked unread.
+    """
     cmds = msg.calls(messages).where(F.col("name") == "bash").select(
         "thread_id", "pos", "index", J.get(J.parse("args"), "$.command").alias("command"))
-    parts = F.regexp_extract_all(F.coalesce("command", F.lit("")), F.lit(COMMAND_PART), 0)
-    worst = F.greatest(_verdict(F.col("command")), F.coalesce(
-        F.array_max(F.transform(parts, lambda p: _verdict(p))), F.lit(0)))
     rejected = (F.col("command").isNull() | (msg.strip_ws(F.col("command")) == "")
                 | F.col("command").contains("\u0000") | (F.length("command") > max_chars))
-    matched = F.filter(F.array(*[F.when(F.col("command").rlike(p), F.lit(n)) for _, n, p in COMMAND_RULES]),
-                       lambda x: x.isNotNull())
-    return cmds.select(
+    text = F.when(rejected, F.lit("")).otherwise(F.col("command"))
+    texts = F.concat(F.array(text), F.regexp_extract_all(text, F.lit(COMMAND_PART), 0),
+                     F.regexp_extract_all(text, F.lit(SHELL_ARGUMENT), 2))
+    plain = cmds.select("*", rejected.alias("_rejected"), F.transform(
+        texts, lambda t: F.regexp_replace(t, QUOTED_WORD, "$2")).alias("_texts"))
+    broken = plain.withColumn("_broken", F.array_compact(F.array(*[_broken_rule(F.col("_texts"), *r) for r in COMMAND_RULES])))
+    verdicts = F.col("_broken.verdict")
+    return broken.select(
         "thread_id", "pos", "index", "command",
-        F.when(rejected, "block").when(worst == 2, "block").when(worst == 1, "warn").otherwise("pass").alias("verdict"),
-        F.when(rejected, F.array(F.lit("rejected_input"))).otherwise(matched).alias("rules"))
+        F.when(F.col("_rejected") | F.array_contains(verdicts, "block"), "block").when(F.size(verdicts) > 0, "warn")
+        .otherwise("pass").alias("verdict"),
+        F.when(F.col("_rejected"), F.array(F.lit("rejected_input"))).otherwise(F.array_distinct("_broken.rule")).alias("rules"))
 
 
 READS = ("read_file",)
