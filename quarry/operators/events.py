@@ -374,3 +374,61 @@ def log_as_of(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame
         "order_key", F.struct("created_at", F.col("seq").alias("orig_seq"))
     ).drop("seq")
     return existing, batch
+
+
+# ---------------------------------------------------------------- tool calls in the log
+
+def _logged_calls(events: DataFrame) -> DataFrame:
+    """Every tool call of the agents' responses: the event's columns, position, id and tool name."""
+    content = J.parse("content")
+    calls = F.when(J.is_object(content), J.get(content, "$.tool_calls", "array<variant>"))
+    return events.where(F.col("event_type") == AI).select("*", F.posexplode(calls).alias("position", "_call")).select(
+        *events.columns, "position", J.get(F.col("_call"), "$.id").alias("call_id"), J.get(F.col("_call"), "$.name").alias("tool")
+    )
+
+
+def tool_reliability(events: DataFrame) -> DataFrame:
+    """Per tool: calls, unanswered and failed ones, failure_rate among the answered, and threads that called it.
+
+    A call is known by thread, run and id; of repeats the first counts, and so does the first result. Calls
+    without an id and results without a call are ignored; tools without a name are ``unknown``.
+    """
+    key = ["thread_id", "run_id", "call_id"]
+    calls = _logged_calls(events).where("call_id != ''").groupBy(*key).agg(
+        F.min_by(F.struct("tool"), F.struct("seq", "position")).alias("_first"))
+    content = J.parse("content")
+    results = events.where((F.col("event_type") == TOOL) & J.is_object(content)).select(
+        "thread_id", "run_id", J.get(content, "$.tool_call_id").alias("call_id"), "seq", J.get(content, "$.status").alias("status"))
+    answers = results.where("call_id != ''").groupBy(*key).agg(F.min_by(F.struct("status"), "seq").alias("_answer"))
+    c, a = calls.alias("c"), answers.alias("a")
+    both = c.join(a, [F.col(f"c.{k}").eqNullSafe(F.col(f"a.{k}")) for k in key], "left")
+    failed = F.count_if(F.col("_answer.status") == "error")
+    tools = both.groupBy(F.coalesce(F.nullif("_first.tool", F.lit("")), F.lit("unknown")).alias("tool"), F.col("c.thread_id").alias("thread_id")).agg(
+        F.count("*").alias("calls"), F.count_if(F.col("_answer").isNull()).alias("unanswered"), failed.alias("failed"))
+    totals = tools.groupBy("tool").agg(*[F.sum(n).alias(n) for n in ("calls", "unanswered", "failed")], F.count("thread_id").alias("threads"))
+    return totals.select("tool", "calls", "unanswered", "failed",
+                         F.expr("try_divide(failed, calls - unanswered)").alias("failure_rate"), "threads")
+
+
+#: Tools that an agent's role may use (None: all) and those it is denied.
+TOOL_POLICIES: dict[str, tuple[tuple[str, ...] | None, tuple[str, ...]]] = {
+    "subagent:bash": (("bash", "ls", "read_file", "write_file", "str_replace"), ("task", "ask_clarification", "present_files")),
+    "subagent:general-purpose": (None, ("task", "ask_clarification", "present_files")),
+}
+
+
+def policy_violations(events: DataFrame, policies: dict[str, tuple[tuple[str, ...] | None, tuple[str, ...]]] = TOOL_POLICIES) -> DataFrame:
+    """Tool calls that the policy of the caller's role forbids, with the reason.
+
+    ``denied`` outranks ``not_allowed``; a caller without a role may call nothing (``no_role``), a role without a
+    policy everything. Verbatim repeats of an event count once.
+    """
+    meta = J.parse("metadata")
+    role = F.when(J.is_object(meta), F.nullif(J.get(meta, "$.caller"), F.lit("")))
+    calls = _logged_calls(distinct_events(events)).withColumn("role", role)
+    reason, name = F.when(F.col("role").isNull(), "no_role"), F.coalesce("tool", F.lit(""))
+    for known, (allowed, denied) in policies.items():
+        reason = reason.when((F.col("role") == known) & name.isin(*denied) & (name != ""), "denied")
+        if allowed is not None:
+            reason = reason.when((F.col("role") == known) & (~name.isin(*allowed) | (name == "")), "not_allowed")
+    return calls.select("thread_id", "seq", F.col("position").cast("int"), "run_id", "role", "tool", reason.alias("reason")).where("reason is not null")

@@ -377,3 +377,48 @@ def run_token_distribution(runs: DataFrame, bins: int = 10) -> DataFrame:
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "n", "min", "q1", "median", "q3", "max",
     )
+
+
+# ---------------------------------------------------------------- errors and returning users
+
+def error_pattern(error: Column) -> Column:
+    """An error's telling line with every id in it replaced by ``#``; ``unknown`` for blank errors.
+
+    The telling line is the first that isn't blank or, after a traceback, the first later one that isn't indented.
+    An id is a stretch of letters, digits and hyphens that holds a digit; three digits alone are a status code.
+    """
+    lines = F.filter(F.split(error, r"\r\n|[\n\r]"), lambda line: line.rlike(r"(?U)\S"))
+    after = F.get(F.filter(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda line: ~line.rlike(r"^(?U)\s")), F.lit(0))
+    first = F.get(lines, F.lit(0))
+    message = F.when(first.startswith("Traceback"), F.coalesce(after, first)).otherwise(first)
+    word = "A-Za-z0-9-"
+    masked = F.regexp_replace(message, rf"(?<![{word}])(?![0-9]{{3}}(?![{word}]))[A-Za-z-]*+[0-9][{word}]*+", "#")
+    return F.coalesce(F.nullif(F.regexp_replace(F.regexp_replace(masked, r"(?U)\s+", " "), "^ | $", ""), F.lit("")), F.lit("unknown"))
+
+
+def recurring_errors(runs: DataFrame) -> DataFrame:
+    """Failed runs grouped by what their error says: how many, whom they hit, since when and the latest one."""
+    failed = runs.where(F.col("status").isin("error", "timeout")).withColumn("pattern", error_pattern(F.col("error")))
+    found = failed.groupBy("pattern").agg(
+        F.count("*").alias("runs"), F.countDistinct("thread_id").alias("threads"), F.countDistinct("user_id").alias("users"),
+        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
+        F.max(F.struct("created_at", "run_id"))["run_id"].alias("latest_run"))
+    total = failed.agg(F.count("*").alias("_all"))  # one row
+    return found.join(F.broadcast(total)).withColumn("share", F.col("runs") / F.col("_all")).drop("_all")
+
+
+def user_retention(runs: DataFrame) -> DataFrame:
+    """Per week of the first run and week since then: the users who started, and how many of them had a run."""
+    monday = F.to_date(F.date_trunc("week", "created_at"))
+    active = runs.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select("user_id", monday.alias("at")).distinct()
+    first = active.groupBy("user_id").agg(F.min("at").alias("cohort"))
+    counts = active.join(first, "user_id").groupBy("cohort", "at").agg(F.count("*").alias("active"))
+    # From here on there is at most one row for each two weeks of the table.
+    users = counts.where(F.col("at") == F.col("cohort")).select("cohort", F.col("active").alias("users"))
+    last = counts.agg(F.max("at").alias("_last"))
+    weeks = users.join(F.broadcast(last)).select("cohort", "users", F.explode(F.sequence(
+        F.lit(0), F.expr("int(datediff(_last, cohort) div 7)"))).alias("week"))
+    found = counts.select("cohort", F.expr("int(datediff(at, cohort) div 7)").alias("week"), "active")
+    return weeks.join(found, ["cohort", "week"], "left").select(
+        "cohort", "week", "users", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("users")).alias("retention"))

@@ -39,6 +39,16 @@ def latest_message_page(spark: SparkSession, root: str) -> DataFrame:
     return ev.latest_message_page(_t(spark, root, "run_events"), _t(spark, root, "runs"), 50)
 
 
+def tool_reliability_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tool is called, fails or never answers."""
+    return ev.tool_reliability(_t(spark, root, "run_events"))
+
+
+def policy_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Tool calls that the policy of the caller's role forbids."""
+    return ev.policy_violations(_t(spark, root, "run_events"))
+
+
 def history_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page of 50 visible messages of every thread, backwards and forwards, with its cursor."""
     return histories.history_pages(ev.visible_history(_t(spark, root, "run_events"), _t(spark, root, "runs")), 50)

@@ -61,6 +61,16 @@ def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return ops.model_scorecard(_runs(spark, root), read_table(spark, root, "feedback"), read_table(spark, root, "model_prices"))
 
 
+def recurring_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Failed runs grouped by what their error says."""
+    return ops.recurring_errors(_runs(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users come back in the weeks after their first run."""
+    return ops.user_retention(_runs(spark, root))
+
+
 def thread_usage(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of each thread's finished runs, by model."""
     return ops.thread_usage(_runs(spark, root), include_active=False)
