@@ -150,18 +150,20 @@ def _pairs_apart(matrix: DataFrame, groups: DataFrame, percent: int) -> DataFram
     rows = write_output(matrix.sparkSession, rows.join(small_side(groups.withColumnRenamed("node", "row")), "row", "left").select(
         "row", "size", F.coalesce("component", "row").alias("component"), (F.col("size") - F.col("own")).alias("most"), "rarest"),
         "shingle-join", "rarest")
-    placed = rows.select("row", "size", "component", "most", F.explode("rarest").alias("shingle"))
+    # At the first shingle that two partners share, ``rest`` of each row is left, and they can share no more than that.
+    placed = rows.select("row", "size", "component", "most", F.posexplode("rarest").alias("before", "shingle")).select(
+        "row", "size", "component", "shingle", (F.col("most") - F.col("before")).alias("rest"))
 
     # Members of one component never meet: pairs of components do first, the smaller one's rows come to the other's.
     members = placed.groupBy("shingle", "component").agg(
-        F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max("most").alias("most"))
-    apart = members.join(members.select("shingle", *_other("component", "members", "least", "most")), "shingle").where(
+        F.count(F.lit(1)).alias("members"), F.min("size").alias("least"), F.max("rest").alias("rest"))
+    apart = members.join(members.select("shingle", *_other("component", "members", "least", "rest")), "shingle").where(
         (F.struct("members", "component") < F.struct("other_members", "other_component"))
-        & _reaches(F.least("most", "other_most"), F.col("least"), F.col("other_least"), percent)
+        & _reaches(F.least("rest", "other_rest"), F.col("least"), F.col("other_least"), percent)
     ).select("shingle", "component", "other_component")
     met = placed.join(apart, ["shingle", "component"]).join(
-        placed.select("shingle", *_other("row", "size", "component", "most")), ["shingle", "other_component"]).where(
-        _reaches(F.least("most", "other_most"), F.col("size"), F.col("other_size"), percent)).select("row", "other_row").distinct()
+        placed.select("shingle", *_other("row", "size", "component", "rest")), ["shingle", "other_component"]).where(
+        _reaches(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), percent)).select("row", "other_row").distinct()
 
     # After the last shingle that both lists share, no more than what is left of either row can be common.
     both = met.join(rows, "row").join(rows.select(*_other("row", "size", "most", "rarest")), "other_row")
