@@ -184,3 +184,16 @@ def test_topic_evolution_shape(spark, sf_dir):
     assert got and all(len(r.terms) == len(r.weights) <= 8 for r in got)
     assert all("一种" not in r.terms and "方法" not in r.terms for r in got)
     assert all((r.previous_stage is None) == (r.overlap is None) for r in got)
+
+
+def test_topics_of_many_titles_are_fitted_in_several_tasks(spark, monkeypatch):
+    from quarry.operators import topics
+
+    fitted, fit = [], topics.LDA.fit
+    monkeypatch.setattr(topics, "TITLES_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(topics.LDA, "fit", lambda self, df: fitted.append((df.rdd.getNumPartitions(), df.count())) or fit(self, df))
+    rows = [(str(i), dt.date(2020 if i < 100 else 2019, 1, 1), "".join("海陆空天地人"[(i * n) % 6] for n in range(1, 6)), "A") for i in range(400)]
+    patents = spark.createDataFrame(rows, "application_num string, filed_on date, title string, applicants_normal string").coalesce(1)
+    got = topics.topic_evolution(patents.drop("title"), patents.select("application_num", "title"), k=2)
+    assert got.count() == 4
+    assert sorted(fitted) == [(5, 100), (15, 300)]
