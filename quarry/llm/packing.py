@@ -12,6 +12,8 @@ packed separately; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -35,10 +37,11 @@ REMEMBERED_BYTES = 96 * 2**20
 
 
 class WordEncoder:
-    """Token ids of texts, each distinct word encoded once.
+    """Token ids of texts, each distinct word encoded once as long as it is remembered.
 
     The tokenizer never joins text across a space or line feed, so a text's ids are those of its
-    space-separated words in a row.  Ids are held as little-endian unsigned 32-bit bytes.
+    space-separated words in a row.  Nor does it join letters with punctuation that follows them.
+    Ids are held as little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,26 +49,71 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._ids: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._bytes = 0
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        #: Which ids end a stretch of letters; None if the vocabulary doesn't tell.
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        if suffix:
+            self._ends[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters alone: they are encoded as one text and cut where words end."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # letters that the tokenizer takes for something else
+            return self._encode_each(words)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _encode_new(self, words: list[str]) -> None:
+        """Remember the ids of words, and of their letters without the punctuation that follows."""
+        whole, parted = [], []
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            # Lower-casing splits the dotted capital I in two; letters beyond Cyrillic may be newer than the tokenizer.
+            if self._ends is not None and stem.isalpha() and stem[-1] < "\u0530" and "\u0130" not in stem:
+                parted.append((word, stem, word[len(stem):]))
+            else:
+                whole.append(word)
+        letters = self._recalled({stem for _, stem, _ in parted})
+        others = self._recalled({*whole, *(tail for _, _, tail in parted if tail)})
+        for encode, parts, size in ((self._encode_letters, letters, 1_000), (self._encode_each, others, 20_000)):
+            for i in range(0, len(parts), size):
+                self._remember(parts[i:i + size], encode(parts[i:i + size]))
+        parted = [(word, stem, tail) for word, stem, tail in parted if tail]
+        self._remember([word for word, _, _ in parted], [self._ids[stem] + self._ids[tail] for _, stem, tail in parted])
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self._ids.update(zip(words, ids, strict=True))
+        # Both objects and their place in the dictionary take about 200 bytes beside their contents.
+        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + 200 * len(words)
+
+    def _recalled(self, words: set[str]) -> list[str]:
+        """What is left of the words when those remembered from before the last turn are taken over."""
+        words = words.difference(self._ids)
+        known = [word for word in words if word in self._earlier]
+        self._remember(known, [self._earlier[word] for word in known])
+        return list(words.difference(known))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if self._bytes > REMEMBERED_BYTES:
-            self._ids, self._bytes = {}, 0
-        new = list(set().union(*words).difference(self._ids))
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids = [np.array(e.ids, "<u4").tobytes() for e in encoded]
-            self._ids.update(zip(part, ids, strict=True))
-            # Both objects and their place in the dictionary take about 200 bytes beside their contents.
-            self._bytes += sum(map(len, part)) + sum(map(len, ids)) + 200 * len(part)
+        if self._bytes > REMEMBERED_BYTES // 2:
+            # Words that keep occurring are taken over from here; the others are forgotten at the next turn.
+            self._earlier, self._ids, self._bytes = self._ids, {}, 0
+        self._encode_new(self._recalled(set().union(*words)))
         look_up = self._ids.__getitem__
         return (b"".join(map(look_up, row)) for row in words)
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordEncoder(tokenizer_json)
 
 

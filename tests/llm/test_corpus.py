@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from quarry.llm import (decontamination, exact_dedup, language, near_dedup, packing, personal_data, quality_rules,
@@ -145,6 +146,27 @@ def test_token_counts_splice_exactly(odd):
     assert got == {(r.doc_id, len(processor.encode(r.text or ""))) for r in odd.collect()}
 
 
+def test_letters_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    library, given = encoder._tokenizer, []
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Listening()
+    list(encoder.encode(["harbour, harbour. harbour!? harbour"]))
+    assert " ".join(given).count("harbour") == 1
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 2_000)  # words are forgotten and taken over in between
+    texts = ["harbour, harbour. harbour!? harbour",
+             "(harbour) don't, we're. \u0130stanbul, e\u0301t\u00e9; \u00bb, 3rd. \u4e2d\u6587,", "", "\u03a3\u03a3, a<|endoftext|>."]
+    for text in texts * 3:
+        (ids,) = encoder.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(odd):
     from tokenizers import Tokenizer
 
