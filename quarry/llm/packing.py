@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from math import ceil
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -73,21 +74,25 @@ class WordEncoder:
 
     def _encode_new(self, words: list[str]) -> None:
         """Remember the ids of words, and of their letters without the punctuation that follows."""
-        whole, parted = [], []
+        letters, others, parted, stems = set(), set(), [], []
         for word in words:
-            stem = word.rstrip(string.punctuation)
+            stem = word if word.isalpha() else word.rstrip(string.punctuation)
             # Lower-casing splits the dotted capital I in two; letters beyond Cyrillic may be newer than the tokenizer.
-            if self._ends is not None and stem.isalpha() and stem[-1] < "\u0530" and "\u0130" not in stem:
-                parted.append((word, stem, word[len(stem):]))
+            if self._ends is None or not stem.isalpha() or stem[-1] >= "\u0530" or "\u0130" in stem:
+                others.add(word)
+            elif stem is word:
+                letters.add(word)
             else:
-                whole.append(word)
-        letters = self._recalled({stem for _, stem, _ in parted})
-        others = self._recalled({*whole, *(tail for _, _, tail in parted if tail)})
-        for encode, parts, size in ((self._encode_letters, letters, 1_000), (self._encode_each, others, 20_000)):
-            for i in range(0, len(parts), size):
-                self._remember(parts[i:i + size], encode(parts[i:i + size]))
-        parted = [(word, stem, tail) for word, stem, tail in parted if tail]
-        self._remember([word for word, _, _ in parted], [self._ids[stem] + self._ids[tail] for _, stem, tail in parted])
+                parted.append(word)
+                stems.append(stem)
+        tails = [word[len(stem):] for word, stem in zip(parted, stems)]
+        letters.update(self._recalled(set(stems).difference(letters)))
+        others.update(self._recalled(set(tails).difference(others)))
+        for encode, found, size in ((self._encode_letters, list(letters), 1_000), (self._encode_each, list(others), 20_000)):
+            for i in range(0, len(found), size):
+                self._remember(found[i:i + size], encode(found[i:i + size]))
+        ids = self._ids.__getitem__
+        self._remember(parted, list(map(add, map(ids, stems), map(ids, tails))))
 
     def _remember(self, words: list[str], ids: list[bytes]) -> None:
         self._ids.update(zip(words, ids, strict=True))
@@ -124,8 +129,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, en
 
     def pieces(texts: pd.Series) -> pd.Series:
         encoder, rows = _encoder(tokenizer.value), []
-        for i in range(0, len(texts), 500):
-            for ids in encoder.encode([text or "" for text in texts.iloc[i:i + 500]]):
+        for i in range(0, len(texts), 250):
+            for ids in encoder.encode([text or "" for text in texts.iloc[i:i + 250]]):
                 ids += end
                 cuts = range(0, len(ids), 4 * length)
                 rows.append([{"piece": n, "start": at // 4, "length": len(part := ids[at:at + 4 * length]) // 4,
