@@ -96,8 +96,8 @@ class WordEncoder:
 
     def _remember(self, words: list[str], ids: list[bytes]) -> None:
         self._ids.update(zip(words, ids, strict=True))
-        # Both objects and their place in the dictionary take about 200 bytes beside their contents.
-        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + 200 * len(words)
+        # Both objects and their place in the dictionary take about 130 bytes beside their contents.
+        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + 130 * len(words)
 
     def _recalled(self, words: set[str]) -> list[str]:
         """What is left of the words when those remembered from before the last turn are taken over."""
