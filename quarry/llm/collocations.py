@@ -1,14 +1,16 @@
 """Phrases whose words belong together, mined shard by shard and then counted in the whole corpus.
 
 A phrase with enough occurrences in a language has its share of them in at least one shard.  So every
-shard is mined for phrases that reach the support lowered in proportion to its words; a phrase that
-fails in some shards can have at most the lowered support less one there, which bounds its number of
-occurrences overall.  What can't reach the support by this bound is dropped; all others are counted
-exactly, by their words, in a last pass over all texts.  A phrase can't be more frequent than its
-parts, so longer phrases are looked for only where all their shorter ones are left.
+shard is mined for phrases that reach the support lowered in proportion to its words.  What is found in
+no shard is dropped; of all others the counts in all shards are added up.  A phrase can't be more
+frequent than its parts, so longer phrases are looked for only where all their shorter ones are left.
 
-A shard is a fixed part of the documents, spread over many tasks.  Between passes only a bitmap of at
-most ``FILTER_BITS`` travels to the tasks; if it gets full, more phrases are counted, but none is lost.
+Phrases are counted by hashes of 64 bits.  Only those that reach the support get their words back, each
+from the texts of the one shard where it is rarest, so the rows with words grow with the number of such
+phrases and not also with the number of tasks that meet them.
+
+A shard is a fixed part of the documents, spread over many tasks.  Between passes only bitmaps of at
+most ``FILTER_BITS`` travel to the tasks; if one gets full, more phrases are counted, but none is lost.
 
 Defined cases: a null text has no words; a null language is ``und``; repeated rows count each time; an
 empty table gives an empty result.
@@ -16,13 +18,14 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.joins import small_side
@@ -40,8 +43,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _GAP = b"\xff"  # occurs in no UTF-8 text
 _TO_GAPS = bytes.maketrans(BREAKS, _GAP * len(BREAKS))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Hashes in one row on their way to Spark, and those that a task holds to count them together (32 MB).
-_CHUNK, _HELD = 100_000, 4_000_000
+#: Hashes in one row on their way to Spark, those that a task holds to count them together (32 MB), and phrases it holds.
+_CHUNK, _HELD, _NAMED = 100_000, 4_000_000, 400_000
 
 
 def _words(texts: pd.Series) -> tuple[list[bytes], np.ndarray]:
@@ -51,6 +54,12 @@ def _words(texts: pd.Series) -> tuple[list[bytes], np.ndarray]:
     return words, np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has the last bits of each key."""
+    at = keys & np.uint64(64 * len(bits) - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _phrases(codes: np.ndarray, longest: int, filters: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length the places where a phrase starts whose parts all pass their filters, and its hash there."""
     keys, possible = codes, codes != np.uint64(xxhash.xxh3_64_intdigest(_GAP))
@@ -60,9 +69,7 @@ def _phrases(codes: np.ndarray, longest: int, filters: Sequence[np.ndarray]) ->
             possible = possible[:-1] & possible[1:]
         places = np.flatnonzero(possible)
         if length <= len(filters):
-            bits = filters[length - 1]
-            at = keys[places] & np.uint64(64 * len(bits) - 1)
-            places = places[(bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
+            places = places[_holds(filters[length - 1], keys[places])]
             possible = np.zeros(len(keys), bool)
             possible[places] = True
         yield length, places, keys[places]
@@ -97,16 +104,18 @@ def _count_in_shards(texts: DataFrame, lengths: range, filters: Sequence[np.ndar
         yield from _packed_counts(held)
 
     packed = texts.mapInPandas(count, "lang string, shard int, length int, keys array<long>, counts array<long>")
-    return packed.select("lang", "shard", "length", F.explode(F.arrays_zip("keys", "counts")).alias("p")).groupBy(
-        "lang", "shard", "length", F.col("p.keys").alias("key")).agg(F.sum("p.counts").alias("n"))
+    counts = packed.select("lang", "shard", "length", F.explode(F.arrays_zip("keys", "counts")).alias("p")).select(
+        "lang", "shard", "length", F.col("p.keys").alias("key"), F.col("p.counts").alias("n"))
+    # All shards of a phrase meet in one place, so that adding them up needs no second shuffle.
+    return counts.repartition("lang", "length", "key").groupBy("lang", "shard", "length", "key").agg(F.sum("n").alias("n"))
 
 
-def _possible(local: DataFrame, shares: DataFrame, support: int) -> DataFrame:
-    """length and key of the phrases that can reach the support, by their counts where they are locally frequent."""
-    frequent = local.join(small_side(shares), ["lang", "shard"]).where("n >= local_support")
-    return frequent.groupBy("lang", "length", "key").agg(
-        (F.sum(F.col("n") - F.col("local_support") + 1) + F.first("elsewhere")).alias("at_most")
-    ).where(F.col("at_most") >= support).select("length", "key")
+def _frequent(local: DataFrame, shares: DataFrame, support: int) -> DataFrame:
+    """lang, length, key and n of the phrases that are locally frequent somewhere and reach the support, and the
+    shard where each is rarest."""
+    return local.join(small_side(shares), ["lang", "shard"]).groupBy("lang", "length", "key").agg(
+        F.sum("n").alias("n"), F.max(F.col("n") >= F.col("local_support")).alias("mined"), F.min_by("shard", "n").alias("shard")
+    ).where(F.col("mined") & (F.col("n") >= support)).drop("mined")
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -120,39 +129,37 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _named_counts(held: dict[tuple[str, int], Counter[int]], names: dict[tuple[str, int], dict[int, str]]) -> Iterator[pd.DataFrame]:
-    """Counts of the held phrases by their words; nothing is held afterwards."""
-    while held:
-        (lang, length), counts = held.popitem()
-        named = names.pop((lang, length))
-        if counts:
-            yield pd.DataFrame({"lang": lang, "length": length, "n": list(counts.values()), "phrase": [named[key] for key in counts]})
-
+def _name(texts: DataFrame, longest: int, filters: Sequence[np.ndarray], origins: Sequence[np.ndarray]) -> DataFrame:
+    """lang, length, key and phrase of all phrases that pass the filters, from the shards that ``origins`` has for them.
 
-def _count_exactly(texts: DataFrame, longest: int, filters: Sequence[np.ndarray]) -> DataFrame:
-    """lang, phrase, length and n of all phrases that pass the filters."""
-    known = texts.sparkSession.sparkContext.broadcast(list(filters))
+    A phrase has a row for each task that meets it in its shard.  Some phrases that aren't frequent are named too.
+    """
+    known = texts.sparkSession.sparkContext.broadcast((list(filters), list(origins)))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Equal hashes are taken for equal words only among the phrases held here, where a clash can be ruled out.
-        names: dict[tuple[str, int], dict[int, str]] = defaultdict(dict)
-        held: dict[tuple[str, int], Counter[int]] = defaultdict(Counter)
+    def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left, named_here = known.value
+        names: dict[tuple[str, int, int], str] = {}
         for frame in frames:
-            for lang, part in frame.groupby("lang"):
+            for (lang, shard), part in frame.groupby(["lang", "shard"]):
                 words, codes = _words(part["text"])
-                for length, places, found in _phrases(codes, longest, known.value):
-                    keys, first, counts = np.unique(found, return_index=True, return_counts=True)
-                    known_names = names[lang, length]
-                    for key, start in zip(keys.tolist(), places[first].tolist(), strict=True):
-                        if key not in known_names:
-                            known_names[key] = b" ".join(words[start:start + length]).decode("utf-8", "surrogatepass")
-                    held[lang, length].update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
-            if sum(map(len, held.values())) > _HELD // 10:
-                yield from _named_counts(held, names)
-        yield from _named_counts(held, names)
+                for length, places, found in _phrases(codes, longest, left):
+                    here = _holds(named_here[length - 1], found ^ np.uint64(shard))
+                    keys, first = np.unique(found[here].view(np.int64), return_index=True)
+                    for key, start in zip(keys.tolist(), places[here][first].tolist(), strict=True):
+                        if (lang, length, key) not in names:
+                            names[lang, length, key] = b" ".join(words[start:start + length]).decode("utf-8", "surrogatepass")
+            if len(names) > _NAMED:
+                yield _named(names)
+                names = {}
+        if names:
+            yield _named(names)
+
+    return texts.mapInPandas(name, "lang string, length int, key long, phrase string")
+
 
-    counted = texts.mapInPandas(count, "lang string, length int, n long, phrase string")
-    return counted.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
+def _named(names: dict[tuple[str, int, int], str]) -> pd.DataFrame:
+    langs, lengths, keys = zip(*names, strict=True)
+    return pd.DataFrame({"lang": langs, "length": lengths, "key": keys, "phrase": list(names.values())})
 
 
 def count_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -165,17 +172,19 @@ def count_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards:
     sizes = words.groupBy("lang", "shard").agg(F.sum("n").alias("words"))
     totals = write_output(spark, sizes.groupBy("lang").agg(F.sum("words").alias("total")), "collocations", "totals")
     lowered = sizes.join(totals, "lang").withColumn("local_support", F.expr(f"({support} * words + total - 1) div total"))
-    shares = write_output(spark, lowered.withColumn("elsewhere", F.sum(F.col("local_support") - 1).over(
-        Window.partitionBy("lang"))).drop("words", "total"), "collocations", "shares")
+    shares = write_output(spark, lowered.drop("words", "total"), "collocations", "shares")
 
-    filters = [_bitmap(_possible(words, shares, support))]
-    for lengths in (range(2, 3), range(3, longest + 1)):
+    frequent, filters, origins = [], [], []
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if len(lengths):
-            left = write_output(spark, _possible(_count_in_shards(texts, lengths, filters), shares, support),
-                                "collocations", "possible")
-            filters += [_bitmap(left.where(F.col("length") == length)) for length in lengths]
-    counted = _count_exactly(texts, longest, filters).where(F.col("n") >= support)
-    return write_output(spark, counted, "collocations", "phrases"), totals
+            local = _count_in_shards(texts, lengths, filters) if filters else words
+            frequent.append(write_output(spark, _frequent(local, shares, support), "collocations", "frequent"))
+            found = [frequent[-1].where(F.col("length") == length) for length in lengths]
+            filters += [_bitmap(keys) for keys in found]
+            origins += [_bitmap(keys.select(F.col("key").bitwiseXOR(F.col("shard")).alias("key"))) for keys in found]
+    counted = reduce(DataFrame.unionByName, frequent).drop("shard")
+    named = _name(texts, longest, filters, origins).join(counted, ["lang", "length", "key"])
+    return write_output(spark, named.distinct().select("lang", "phrase", "length", "n"), "collocations", "phrases"), totals
 
 
 def collocations(docs: DataFrame, top: int = 2000, support: int = 30, longest: int = 4, covered: float = 0.8) -> DataFrame:

@@ -100,6 +100,24 @@ def test_collocations_match_brute_force(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_rows_with_words_do_not_grow_with_the_tasks(spark, monkeypatch):
+    # Each of 300 pairs of words occurs in 40 of 400 texts, and these are spread over 64 tasks.
+    texts = [" . ".join(f"a{j} b{j}" for j in range(i % 10, 300, 10)) for i in range(400)]
+    docs = documents(spark, texts).repartition(64, "doc_id")
+    named, map_in_pandas = [], type(docs).mapInPandas
+
+    def watched(self, func, schema, *args, **options):
+        made = map_in_pandas(self, func, schema, *args, **options)
+        if "phrase" in made.columns:
+            named.append(made)
+        return made
+
+    monkeypatch.setattr(type(docs), "mapInPandas", watched)
+    counts, _ = collocations.count_phrases(docs, support=30)
+    assert {r.phrase: r.n for r in counts.collect()} == {w: 40 for j in range(300) for w in (f"a{j}", f"b{j}", f"a{j} b{j}")}
+    assert 900 <= sum(made.count() for made in named) < 10 * 900
+
+
 def test_shingle_links_match_brute_force(spark):
     chance, texts = random.Random(5), [None, "", "one two", "One  two", "three", "\t"]
     for _ in range(6):  # groups of near copies; some edits make them too different from the origin, but not from each other
