@@ -25,7 +25,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.joins import small_side
@@ -85,8 +85,8 @@ def _packed_counts(held: dict[tuple[str, int, int], list[np.ndarray]]) -> Iterat
                                 "keys": [keys[i:i + _CHUNK]], "counts": [counts[i:i + _CHUNK]]})
 
 
-def _count_in_shards(texts: DataFrame, lengths: range, filters: Sequence[np.ndarray]) -> DataFrame:
-    """Occurrences of every phrase of the given lengths: lang, shard, length, key (its hash) and n."""
+def _count_in_shards(texts: DataFrame, lengths: range, filters: Sequence[np.ndarray], shards: int) -> DataFrame:
+    """Occurrences of every phrase of the given lengths: lang, length, key (its hash) and n0, n1, ... for the shards."""
     known = texts.sparkSession.sparkContext.broadcast(list(filters))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,18 +104,20 @@ def _count_in_shards(texts: DataFrame, lengths: range, filters: Sequence[np.ndar
         yield from _packed_counts(held)
 
     packed = texts.mapInPandas(count, "lang string, shard int, length int, keys array<long>, counts array<long>")
-    counts = packed.select("lang", "shard", "length", F.explode(F.arrays_zip("keys", "counts")).alias("p")).select(
-        "lang", "shard", "length", F.col("p.keys").alias("key"), F.col("p.counts").alias("n"))
-    # All shards of a phrase meet in one place, so that adding them up needs no second shuffle.
-    return counts.repartition("lang", "length", "key").groupBy("lang", "shard", "length", "key").agg(F.sum("n").alias("n"))
+    counts = packed.select("lang", "shard", "length", F.explode(F.arrays_zip("keys", "counts")).alias("p"))
+    return counts.groupBy("lang", "length", F.col("p.keys").alias("key")).agg(
+        *[F.sum(F.when(F.col("shard") == i, F.col("p.counts")).otherwise(0)).alias(f"n{i}") for i in range(shards)])
 
 
-def _frequent(local: DataFrame, shares: DataFrame, support: int) -> DataFrame:
+def _frequent(local: DataFrame, totals: DataFrame, support: int, shards: int) -> DataFrame:
     """lang, length, key and n of the phrases that are locally frequent somewhere and reach the support, and the
     shard where each is rarest."""
-    return local.join(small_side(shares), ["lang", "shard"]).groupBy("lang", "length", "key").agg(
-        F.sum("n").alias("n"), F.max(F.col("n") >= F.col("local_support")).alias("mined"), F.min_by("shard", "n").alias("shard")
-    ).where(F.col("mined") & (F.col("n") >= support)).drop("mined")
+    counts = [F.col(f"n{i}") for i in range(shards)]
+    # The support of a shard is its share by words, rounded up.
+    mined = reduce(Column.__or__, [n * F.col("total") >= support * F.col(f"words{i}") for i, n in enumerate(counts)])
+    rarest = F.array_min(F.array(*[F.when(n > 0, F.struct(n.alias("n"), F.lit(i).alias("shard"))) for i, n in enumerate(counts)]))
+    return local.withColumn("n", reduce(Column.__add__, counts)).where(F.col("n") >= support).join(
+        small_side(totals), "lang").where(mined).select("lang", "length", "key", "n", rarest["shard"].alias("shard"))
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -168,23 +170,22 @@ def count_phrases(docs: DataFrame, support: int = 30, longest: int = 4, shards:
     spark = docs.sparkSession
     texts = in_small_batches(docs).where(F.col("text").isNotNull()).select(
         F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
-    words = write_output(spark, _count_in_shards(texts, range(1, 2), []), "collocations", "words")
-    sizes = words.groupBy("lang", "shard").agg(F.sum("n").alias("words"))
-    totals = write_output(spark, sizes.groupBy("lang").agg(F.sum("words").alias("total")), "collocations", "totals")
-    lowered = sizes.join(totals, "lang").withColumn("local_support", F.expr(f"({support} * words + total - 1) div total"))
-    shares = write_output(spark, lowered.drop("words", "total"), "collocations", "shares")
+    words = write_output(spark, _count_in_shards(texts, range(1, 2), [], shards), "collocations", "words")
+    sizes = words.groupBy("lang").agg(*[F.sum(f"n{i}").alias(f"words{i}") for i in range(shards)])
+    totals = write_output(spark, sizes.withColumn("total", reduce(Column.__add__, [F.col(f"words{i}") for i in range(shards)])),
+                          "collocations", "totals")
 
     frequent, filters, origins = [], [], []
     for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if len(lengths):
-            local = _count_in_shards(texts, lengths, filters) if filters else words
-            frequent.append(write_output(spark, _frequent(local, shares, support), "collocations", "frequent"))
+            local = _count_in_shards(texts, lengths, filters, shards) if filters else words
+            frequent.append(write_output(spark, _frequent(local, totals, support, shards), "collocations", "frequent"))
             found = [frequent[-1].where(F.col("length") == length) for length in lengths]
             filters += [_bitmap(keys) for keys in found]
             origins += [_bitmap(keys.select(F.col("key").bitwiseXOR(F.col("shard")).alias("key"))) for keys in found]
     counted = reduce(DataFrame.unionByName, frequent).drop("shard")
     named = _name(texts, longest, filters, origins).join(counted, ["lang", "length", "key"])
-    return write_output(spark, named.distinct().select("lang", "phrase", "length", "n"), "collocations", "phrases"), totals
+    return write_output(spark, named.distinct().select("lang", "phrase", "length", "n"), "collocations", "phrases"), totals.select("lang", "total")
 
 
 def collocations(docs: DataFrame, top: int = 2000, support: int = 30, longest: int = 4, covered: float = 0.8) -> DataFrame:
